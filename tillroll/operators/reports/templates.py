@@ -32,10 +32,8 @@ def as_of_date(value: dt.date | str) -> dt.date:
 def run(name: str, frames: dict[str, DataFrame], as_of: dt.date | str | None = None) -> DataFrame:
     """Evaluate template ``name`` with its placeholders bound to ``frames``."""
     spark = next(iter(frames.values())).sparkSession
-    params = dict(frames)
-    if "{as_of}" in template(name):
-        params["as_of"] = date_literal(as_of)
-    return spark.sql(template(name), **params)
+    text = template(name).replace("{as_of}", date_literal(as_of))
+    return spark.sql(text, **frames)
 
 
 def view_sql(name: str, tables: dict[str, str], as_of: dt.date | str | None = None) -> str:
