@@ -54,18 +54,31 @@ def _delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-def publish_table(df: DataFrame, layer: str, name: str, *, retire_previous: bool = True) -> DataFrame:
+def version_folder(spark: SparkSession, layer: str, name: str, version: str) -> str:
+    return f"{ensure_namespace(spark, layer)}/{name}/{version}"
+
+
+def publish_table(
+    df: DataFrame, layer: str, name: str, *, version: str | None = None, retire_previous: bool = True
+) -> DataFrame:
     """Write ``df`` as table ``layer.name``, replacing any previous version atomically.
 
     The new rows are written to a fresh version folder; the catalog entry is
     repointed only after that write succeeds.  A previous version folder is
     removed only when this process wrote it (``retire_previous``), never one
-    found on storage.  Returns the table as read back from the catalog.
+    found on storage.  A caller that may repeat a write (a replayed stream
+    batch) passes a fixed ``version`` name: a partial folder left by a failed
+    attempt is then overwritten.  Returns the table as read back from the
+    catalog.
     """
     spark = df.sparkSession
     root = ensure_namespace(spark, layer)
-    version = f"{root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format("parquet").save(version)
+    if version is None:
+        version = f"{root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").format("parquet").save(version)
+    else:
+        version = f"{root}/{name}/{version}"
+        df.write.mode("overwrite").format("parquet").save(version)
     _WRITTEN_HERE.add(version)
 
     ident = qualified(layer, name)
