@@ -1,9 +1,9 @@
 -- Monthly performance by month, segment, geography and product subcategory.
 -- Placeholders: {fact}, {dim_date}, {dim_customer}, {dim_order}, {dim_product}.
 -- "Previous month" is the previous row within (segment, category) ordered by
--- year, month, region, country, zone, subcategory (NULLs last).  It is found
--- in two steps so no window spans a whole segment and category: the previous
--- row inside the same month, else the last row of the latest earlier month.
+-- year, month, region, country, zone, subcategory (NULLs last).  The window
+-- runs on the aggregated monthly groups, whose number is set by the calendar
+-- and the dimension values, not by the number of order lines.
 WITH star AS (
     SELECT /*+ BROADCAST(d) */
         d.year, d.month, d.month_name, d.quarter, d.year_month,
@@ -45,38 +45,14 @@ grouped AS (
     GROUP BY year, month, month_name, quarter, year_month,
              segment, region, country, zone, category, subcategory
 ),
-within_month AS (
+with_prev AS (
     SELECT g.*,
-        LAG(revenue) OVER w AS prev_in_month,
-        ROW_NUMBER() OVER w AS pos_in_month
+        LAG(revenue) OVER (
+            PARTITION BY segment, category
+            ORDER BY year, month, region ASC NULLS LAST, country ASC NULLS LAST,
+                     zone ASC NULLS LAST, subcategory ASC NULLS LAST, month_name, quarter, year_month
+        ) AS prev_revenue
     FROM grouped g
-    WINDOW w AS (
-        PARTITION BY segment, category, year, month
-        ORDER BY region ASC NULLS LAST, country ASC NULLS LAST,
-                 zone ASC NULLS LAST, subcategory ASC NULLS LAST,
-                 month_name, quarter, year_month
-    )
-),
-month_last AS (
-    SELECT segment, category, year, month,
-        MAX_BY(revenue, STRUCT(region IS NULL, region, country IS NULL, country,
-                               zone IS NULL, zone, subcategory IS NULL, subcategory,
-                               month_name, quarter, year_month)) AS last_revenue
-    FROM grouped
-    GROUP BY segment, category, year, month
-),
-month_prev AS (
-    SELECT segment, category, year, month,
-        LAG(last_revenue) OVER (PARTITION BY segment, category ORDER BY year, month) AS prev_month_last
-    FROM month_last
-),
-with_prev AS (
-    SELECT w.*,
-        CASE WHEN w.pos_in_month = 1 THEN mp.prev_month_last ELSE w.prev_in_month END AS prev_revenue
-    FROM within_month w
-    JOIN month_prev mp
-      ON w.segment <=> mp.segment AND w.category <=> mp.category
-     AND w.year = mp.year AND w.month = mp.month
 )
 SELECT
     year, month, month_name, quarter, year_month,
