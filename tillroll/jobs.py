@@ -365,6 +365,22 @@ def approx_monthly_distinct_customers(spark: SparkSession, folder: str) -> DataF
     return monthly.approx_monthly_distinct_customers(fact.in_calendar(m.clean_lines, m.params.start, m.params.end))
 
 
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast for the twelve months after the calendar, per category and segment."""
+    from tillroll.operators.reports import forecast
+
+    m = mart_for(spark, folder)
+    return forecast.sales_forecast(fact.in_calendar(m.clean_lines, m.params.start, m.params.end))
+
+
+def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped into value segments by k-means on recency, frequency and value."""
+    from tillroll.operators.reports import clusters
+
+    m = mart_for(spark, folder)
+    return clusters.rfm_clusters(m.fact, m.params.as_of)
+
+
 # --- checks and audits ---------------------------------------------------------------
 
 

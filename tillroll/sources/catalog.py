@@ -27,7 +27,8 @@ _WRITTEN_HERE: set[str] = set()
 
 def ensure_namespace(spark: SparkSession, layer: str) -> str:
     """Create the layer's database if needed and return its location."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    if not spark.catalog.databaseExists(layer):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     return spark.catalog.getDatabase(layer).locationUri.rstrip("/")
 
 
@@ -86,8 +87,7 @@ def publish_table(
     if previous is None:
         spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{version}'")
     else:
-        written = spark.read.parquet(version)
-        if _same_columns(spark.table(ident), written):
+        if _same_columns(spark.table(ident), df):
             spark.sql(f"ALTER TABLE {ident} SET LOCATION '{version}'")
             spark.sql(f"REFRESH TABLE {ident}")
         else:
