@@ -51,6 +51,34 @@ PRODUCT_KEYS = "product_id, product_name, category, subcategory"
 CUSTOMER_KEYS = "customer_id, customer_name, segment, city, region, country, zone"
 FILE_ROWS = "(SELECT DISTINCT ON (source_file, file_row_number) * FROM order_lines)"
 
+# Exact half-away-from-zero rounding of N / D to hundredths, N and D integers.
+def _hundredths(n: str, d: str, precision: int) -> str:
+    return (f"CAST(CAST(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))) AS DECIMAL(38,0))"
+            f" * 0.01 AS DECIMAL({precision},2))")
+
+
+_ATTAINMENT = _hundredths("CAST(l.sales * 100 AS HUGEINT) * 10000", "CAST(t.target * 100 AS HUGEINT)", 20)
+_MONTH_ATTAINMENT = _hundredths("CAST(l.sales * 100 AS HUGEINT) * 10000", "CAST(t.month_target * 100 AS HUGEINT)", 20)
+
+# Names of the 30 declared checks in the order of the quality report.
+_CHECKS = """(VALUES
+    ('raw_lines', 'line_id', 'not_null'), ('raw_lines', 'order_id', 'not_null'),
+    ('raw_lines', 'order_date', 'not_null'), ('raw_lines', 'customer_id', 'not_null'),
+    ('raw_lines', 'product_id', 'not_null'), ('raw_lines', 'sales', 'not_null'),
+    ('raw_lines', 'quantity', 'not_null'), ('raw_targets', 'category', 'not_null'),
+    ('raw_targets', 'target_date', 'not_null'), ('raw_targets', 'segment', 'not_null'),
+    ('raw_targets', 'target', 'not_null'), ('dim_date', 'date_id', 'not_null'),
+    ('dim_customer', 'customer_id', 'not_null'), ('dim_product', 'product_id', 'not_null'),
+    ('dim_order', 'order_id', 'not_null'), ('sales_fact', 'sale_key', 'not_null'),
+    ('sales_fact', 'date_key', 'not_null'), ('sales_fact', 'customer_id', 'not_null'),
+    ('sales_fact', 'product_id', 'not_null'), ('sales_fact', 'sales', 'not_null'),
+    ('sales_fact', 'quantity', 'not_null'),
+    ('raw_lines', 'line_id', 'unique'), ('dim_date', 'date_id', 'unique'),
+    ('dim_customer', 'customer_id', 'unique'), ('dim_product', 'product_id', 'unique'),
+    ('dim_order', 'order_id', 'unique'), ('sales_fact', 'sale_key', 'unique'),
+    ('sales_fact', 'date_key', 'relationships'), ('sales_fact', 'customer_id', 'relationships'),
+    ('sales_fact', 'product_id', 'relationships')) AS d(table_name, column_name, "check")"""
+
 # Final select of each query, over the stages above.
 FINAL_SELECTS = {
     "clean_sales_business_columns": "SELECT * FROM clean_sales",
@@ -201,6 +229,56 @@ FINAL_SELECTS = {
             FROM product_performance
             UNION ALL SELECT 'customer_analysis', count(*), CAST(coalesce(sum(revenue), 0) AS DECIMAL(25,2))
             FROM customer_analysis)""",
+    "line_economics": f"""
+        SELECT source_file, file_row_number,
+            CASE WHEN quantity > 0 THEN {_hundredths("CAST(sales * 100 AS HUGEINT) * 100", "CAST(quantity * 100 AS HUGEINT)", 15)}
+                 ELSE CAST(0 AS DECIMAL(15,2)) END AS unit_price,
+            CAST(sales - profit AS DECIMAL(15,2)) AS cost,
+            CASE WHEN sales <= 0 THEN CAST(0 AS DECIMAL(15,2))
+                 WHEN sales > 0 THEN {_hundredths("CAST(profit * 100 AS HUGEINT) * 10000", "CAST(sales * 100 AS HUGEINT)", 15)}
+            END AS margin_pct,
+            CASE WHEN discount > 0 AND discount <> 1
+                 THEN {_hundredths("CAST(sales * 100 AS HUGEINT) * 10000", "10000 - CAST(discount * 10000 AS HUGEINT)", 15)}
+                 WHEN discount > 0 THEN NULL
+                 ELSE CAST(sales AS DECIMAL(15,2)) END AS gross_sales,
+            CAST(CASE WHEN discount > 0 AND discount <> 1
+                 THEN {_hundredths("CAST(sales * 100 AS HUGEINT) * 10000", "10000 - CAST(discount * 10000 AS HUGEINT)", 15)}
+                 WHEN discount > 0 THEN NULL
+                 ELSE CAST(sales AS DECIMAL(15,2)) END - sales AS DECIMAL(15,2)) AS discount_amount
+        FROM {FILE_ROWS}""",
+    "target_attainment": f"""
+        SELECT l.line_id, l.sales, t.target,
+               CASE WHEN t.target > 0 THEN {_ATTAINMENT} END AS attainment_pct,
+               CAST(l.sales - t.target AS DECIMAL(16,2)) AS target_gap,
+               t.target IS NULL AS has_no_target
+        FROM clean_sales l LEFT JOIN clean_targets t
+          ON l.order_date = t.target_date AND l.category = t.category AND l.segment = t.segment""",
+    "targets_by_month": f"""
+        SELECT l.line_id, l.order_date, l.category, l.segment, l.sales, t.month_target,
+               CASE WHEN t.month_target > 0 THEN {_MONTH_ATTAINMENT} END AS attainment_pct,
+               CAST(l.sales - t.month_target AS DECIMAL(26,2)) AS target_gap
+        FROM clean_sales l
+        LEFT JOIN (SELECT category, segment, year(target_date) AS y, month(target_date) AS m,
+                          CAST(sum(target) AS DECIMAL(25,2)) AS month_target
+                   FROM clean_targets GROUP BY ALL) t
+          ON l.category = t.category AND l.segment = t.segment
+         AND year(l.order_date) = t.y AND month(l.order_date) = t.m
+        WHERE l.order_date BETWEEN DATE '2012-01-01' AND DATE '2015-12-31'""",
+    "table_refresh": """
+        SELECT line_id, order_id, customer_id, product_id, sales, source_file, file_row_number FROM clean_sales""",
+    "mart_end_to_end": """
+        SELECT 'load_order_lines' AS object, 'bronze' AS layer, count(*) AS row_count FROM raw_lines
+        UNION ALL SELECT 'load_sales_targets', 'bronze', count(*) FROM raw_targets
+        UNION ALL SELECT 'clean_sales', 'silver', count(*) FROM clean_sales
+        UNION ALL SELECT 'clean_targets', 'silver', count(*) FROM clean_targets
+        UNION ALL SELECT 'dim_date', 'gold', count(*) FROM calendar_days
+        UNION ALL SELECT 'dim_customer', 'gold', count(*) FROM dim_customer
+        UNION ALL SELECT 'dim_product', 'gold', count(*) FROM dim_product
+        UNION ALL SELECT 'dim_order', 'gold', count(*) FROM dim_order
+        UNION ALL SELECT 'sales_fact', 'gold', count(*) FROM sales_fact
+        UNION ALL SELECT 'monthly_performance', 'analytics', count(*) FROM monthly_performance
+        UNION ALL SELECT 'product_performance', 'analytics', count(*) FROM product_performance
+        UNION ALL SELECT 'customer_analysis', 'analytics', count(*) FROM customer_analysis""",
     "check_not_null": """
         SELECT 'raw_lines' AS table_name, 'line_id' AS column_name, count(*) - count(line_id) AS failures FROM raw_lines
         UNION ALL SELECT 'raw_lines', 'order_id', count(*) - count(order_id) FROM raw_lines
@@ -251,6 +329,24 @@ FINAL_SELECTS = {
         GROUP BY product_id""",
 }
 
+_FOUND = f"""
+    SELECT table_name, column_name, 'not_null' AS "check", failures FROM ({FINAL_SELECTS["check_not_null"]})
+    UNION ALL SELECT table_name, column_name, 'unique', count(*) FROM ({FINAL_SELECTS["check_unique"]})
+        GROUP BY table_name, column_name
+    UNION ALL SELECT table_name, column_name, 'relationships', sum(orphan_rows)
+        FROM ({FINAL_SELECTS["check_relationships"]}) GROUP BY table_name, column_name"""
+
+FINAL_SELECTS["quality_report"] = f"""
+    SELECT d.table_name, d.column_name, d."check", CAST(coalesce(f.failures, 0) AS BIGINT) AS failures,
+           coalesce(f.failures, 0) = 0 AS passed
+    FROM {_CHECKS}
+    LEFT JOIN ({_FOUND}) f
+      ON d.table_name = f.table_name AND d.column_name = f.column_name AND d."check" = f."check"
+"""
+FINAL_SELECTS["stored_failures"] = f"""
+    SELECT table_name, column_name, "check", failures AS stored_rows
+    FROM ({FINAL_SELECTS["quality_report"]}) WHERE NOT passed"""
+
 
 def query(name: str) -> str:
     """The DuckDB statement for query ``name``."""
