@@ -65,3 +65,38 @@ def test_status_by_month_counts_match_a_direct_count(spark, folder):
             status = "Active" if n <= 30 else "At risk" if n <= 90 else "Dormant" if n <= 180 else "Lost"
             expected[(end, status)] = expected.get((end, status), 0) + 1
     assert got == expected
+
+
+def test_ordered_positions_match_a_sort_even_with_a_hot_value(spark):
+    import random
+
+    from tillroll.functions.ranking import ordered_positions
+
+    rng = random.Random(7)
+    rows = [(i, 500 if i % 3 == 0 else rng.randint(0, 1000), None if i % 97 == 0 else rng.random()) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, v long, w double")
+    ranked = ordered_positions(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "pos", partitions=7)
+    got = {r.id: r.pos for r in ranked.collect()}
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
+    by_w = ordered_positions(df, [F.col("w").desc_nulls_last(), F.col("id").asc()], "pos", partitions=5)
+    order = sorted(rows, key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))
+    assert {r.id: r.pos for r in by_w.collect()} == {r[0]: i + 1 for i, r in enumerate(order)}
+
+
+def test_exact_percentiles_interpolate_like_percentile_cont(spark):
+    import random
+
+    import numpy as np
+
+    from tillroll.functions.ranking import exact_percentiles
+
+    rng = random.Random(11)
+    values = [round(rng.uniform(0, 100), 2) for _ in range(999)] + [42.0] * 500 + [None] * 20
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
+    got = exact_percentiles(df, "v", ["id"], [0.25, 0.5, 0.75, 0.9]).first()
+    present = np.array([v for v in values if v is not None])
+    for i, p in enumerate([0.25, 0.5, 0.75, 0.9]):
+        assert got[f"p{i}"] == pytest.approx(float(np.percentile(present, p * 100)), abs=1e-9)
+    empty = exact_percentiles(df.where("v IS NULL"), "v", ["id"], [0.5]).first()
+    assert empty.p0 is None

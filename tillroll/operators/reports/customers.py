@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import exact_percentiles
 from tillroll.operators.reports import templates
 
 CUSTOMER_KEYS = ["customer_id", "customer_name", "segment", "city", "region", "country", "zone"]
@@ -78,10 +79,14 @@ def revenue_per_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def customer_quartiles(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """One row: p25, p50, p75 of revenue per customer, interpolated linearly
-    between order statistics; all NULL when there is no customer."""
-    q = F.percentile(F.col("total").cast("double"), [0.25, 0.5, 0.75])
-    return revenue_per_customer(fact, dim_customer).agg(q.alias("q")).select(
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")
+    between order statistics; all NULL when there is no customer.
+
+    Exact, with the totals ranked across range partitions rather than
+    gathered into one task (see :func:`tillroll.functions.ranking.exact_percentiles`).
+    """
+    totals = revenue_per_customer(fact, dim_customer)
+    return exact_percentiles(totals, "total", ["customer_id"], [0.25, 0.5, 0.75]).select(
+        F.col("p0").alias("p25"), F.col("p1").alias("p50"), F.col("p2").alias("p75")
     )
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import ordered_positions
 from tillroll.operators.reports import templates
 
 PRODUCT_KEYS = ["product_id", "product_name", "category", "subcategory"]
@@ -49,7 +50,25 @@ def _part(columns: list[str]):
 
 product_totals = _part(TOTALS)
 product_margins = _part(MARGINS)
-product_ranks = _part(RANKS)
+
+
+def product_ranks(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ranks by revenue, profit and quantity, each a permutation of 1..n.
+
+    Each ranking range-partitions the product totals on its order instead of
+    moving every product into one task; ties are broken by the product
+    attributes, NULL measures rank last.
+    """
+    totals = product_report(fact, dim_date, dim_product, as_of).select(
+        *PRODUCT_KEYS, "revenue", "total_profit", "total_quantity"
+    )
+    tiebreak = [F.col(c).asc_nulls_last() for c in PRODUCT_KEYS]
+    ranked = totals
+    for measure, rank in [("revenue", "revenue_rank"), ("total_profit", "profit_rank"),
+                          ("total_quantity", "quantity_rank")]:
+        ranked = ordered_positions(ranked, [F.col(measure).desc_nulls_last(), *tiebreak], rank)
+        ranked = ranked.withColumn(rank, F.col(rank).cast("int"))
+    return ranked.select(*PRODUCT_KEYS, *RANKS)
 product_revenue_share = _part(SHARE)
 product_recent_sales = _part(RECENT)
 product_activity = _part(ACTIVITY)
