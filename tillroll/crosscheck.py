@@ -264,6 +264,23 @@ FINAL_SELECTS = {
           ON l.category = t.category AND l.segment = t.segment
          AND year(l.order_date) = t.y AND month(l.order_date) = t.m
         WHERE l.order_date BETWEEN DATE '2012-01-01' AND DATE '2015-12-31'""",
+    "target_coverage": f"""
+        SELECT year, month, category, segment, lines, covered_lines, revenue, covered_revenue,
+               {_hundredths("covered_lines * 10000", "lines", 5)} AS line_coverage_pct,
+               CASE WHEN revenue <> 0 THEN {_hundredths("CAST(covered_revenue * 100 AS HUGEINT) * 10000",
+                                                        "CAST(revenue * 100 AS HUGEINT)", 5)} END
+                   AS revenue_coverage_pct
+        FROM (
+            SELECT CAST(year(l.order_date) AS INTEGER) AS year, CAST(month(l.order_date) AS INTEGER) AS month,
+                   l.category, l.segment, count(*) AS lines, count(t.target_date) AS covered_lines,
+                   CAST(sum(l.sales) AS DECIMAL(25,2)) AS revenue,
+                   CAST(coalesce(sum(CASE WHEN t.target_date IS NOT NULL THEN l.sales END), 0) AS DECIMAL(25,2))
+                       AS covered_revenue
+            FROM clean_sales l
+            LEFT JOIN (SELECT DISTINCT target_date, category, segment FROM clean_targets) t
+              ON l.order_date = t.target_date AND l.category = t.category AND l.segment = t.segment
+            WHERE l.order_date BETWEEN DATE '2012-01-01' AND DATE '2015-12-31'
+            GROUP BY ALL)""",
     "table_refresh": """
         SELECT line_id, order_id, customer_id, product_id, sales, source_file, file_row_number FROM clean_sales""",
     "mart_end_to_end": """

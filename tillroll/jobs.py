@@ -225,6 +225,11 @@ def targets_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return fact.targets_by_month(m.clean_lines, m.clean_targets, m.params.start, m.params.end)
 
 
+def target_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    m = mart_for(spark, folder)
+    return fact.target_coverage(m.clean_lines, m.clean_targets, m.params.start, m.params.end)
+
+
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     return mart_for(spark, folder).fact
 

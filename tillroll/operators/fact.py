@@ -198,3 +198,45 @@ def star_join(
             "p.subcategory", "f.sales",
         )
     )
+
+
+def target_coverage(
+    clean_lines: DataFrame,
+    clean_targets: DataFrame,
+    start: dt.date | str = DEFAULT_START,
+    end: dt.date | str = DEFAULT_END,
+) -> DataFrame:
+    """How much of each month's business has a target to compare with.
+
+    Per (year, month, category, segment) of the calendar lines: lines and
+    revenue, and those with at least one target of their exact day, category
+    and segment, with both shares in percent (2 places).  Target keys are
+    de-duplicated before the join, so a line counts once however many
+    targets match it.
+    """
+    keys = clean_targets.select(
+        F.col("target_date").alias("_t_date"), F.col("category").alias("_t_category"),
+        F.col("segment").alias("_t_segment"),
+    ).distinct()
+    cond = (
+        (F.col("order_date") == F.col("_t_date"))
+        & (F.col("category") == F.col("_t_category"))
+        & (F.col("segment") == F.col("_t_segment"))
+    )
+    lines = in_calendar(clean_lines, start, end).join(keys, cond, "left")
+    covered = F.col("_t_date").isNotNull()
+    totals = lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category",
+                           "segment").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(covered).alias("covered_lines"),
+        F.sum("sales").cast("decimal(25,2)").alias("revenue"),
+        F.coalesce(F.sum(F.when(covered, F.col("sales"))), F.lit(0)).cast("decimal(25,2)").alias("covered_revenue"),
+    )
+    hundred = F.lit(100).cast("decimal(3,0)")
+    return totals.select(
+        "*",
+        F.round(F.try_divide(F.col("covered_lines").cast("decimal(20,0)") * hundred, F.col("lines")), 2)
+        .cast("decimal(5,2)").alias("line_coverage_pct"),
+        F.round(F.try_divide(F.col("covered_revenue") * hundred, F.col("revenue")), 2)
+        .cast("decimal(5,2)").alias("revenue_coverage_pct"),
+    )
