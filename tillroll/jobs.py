@@ -29,13 +29,13 @@ from tillroll.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, publish_t
 # delivered before it are already in the table, later rows form the new batch.
 FIRST_LOAD_CUTOFF = dt.datetime(2014, 1, 1)
 
-_BUILDS: dict[tuple[str, BuildParams], Mart] = {}
+_BUILDS: dict[tuple[int, str, BuildParams], Mart] = {}
 
 
 def mart_for(spark: SparkSession, folder: str, params: BuildParams = BuildParams()) -> Mart:
     """The mart built from ``folder``; built now unless this process already
     built it and the catalog still points at that build's tables."""
-    key = (os.path.abspath(folder), params)
+    key = (id(spark), os.path.abspath(folder), params)
     built = _BUILDS.get(key)
     if built is not None and built.locations == mart_plan.current_locations(spark):
         return built
@@ -102,7 +102,7 @@ def report_view(spark: SparkSession, folder: str) -> DataFrame:
 def mart_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Build every layer from the delivered rows and count each object."""
     built = mart_plan.build_mart(spark, inputs.order_lines(spark, folder), inputs.sales_targets(spark, folder))
-    _BUILDS[(os.path.abspath(folder), built.params)] = built
+    _BUILDS[(id(spark), os.path.abspath(folder), built.params)] = built
     return mart_plan.build_summary(spark, built)
 
 

@@ -1,4 +1,4 @@
-"""Column contracts of the raw inputs.
+"""Column definitions of the raw inputs.
 
 Raw order lines and targets are bound by position.  Text columns carry a
 declared maximum length that a load enforces.
