@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixture_rows import D, delivered, fixture_lines, fixture_targets, line
 from tillroll.operators import clean, dimensions, fact, load, quality

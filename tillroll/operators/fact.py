@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import as_date, build_time, decimal_ratio, flag
+from tillroll.functions.expressions import as_date, build_time, decimal_ratio
 from tillroll.operators.calendar import DEFAULT_END, DEFAULT_START
 from tillroll.operators.clean import discount_amount, has_discount
 
