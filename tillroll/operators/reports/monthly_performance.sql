@@ -4,21 +4,43 @@
 -- year, month, region, country, zone, subcategory (NULLs last).  The window
 -- runs on the aggregated monthly groups, whose number is set by the calendar
 -- and the dimension values, not by the number of order lines.
-WITH star AS (
+WITH customer_geo AS (
+    -- Customer rows reduced to the report's attributes; k = rows folded together.
+    SELECT customer_id, segment, region, country, zone, COUNT(*) AS k
+    FROM {dim_customer}
+    GROUP BY customer_id, segment, region, country, zone
+),
+product_class AS (
+    SELECT product_id, category, subcategory, COUNT(*) AS k
+    FROM {dim_product}
+    GROUP BY product_id, category, subcategory
+),
+order_rows AS (
+    -- One row per order: how many dimension rows it has and their ship days.
+    SELECT order_id, COUNT(*) AS k, SUM(ship_days) AS ship_days_sum, COUNT(ship_days) AS ship_days_n
+    FROM {dim_order}
+    GROUP BY order_id
+),
+star AS (
+    -- Each row stands for w rows of the full star join (a fact row times every
+    -- matching dimension row); weighted sums and counts equal the plain ones.
     SELECT /*+ BROADCAST(d) */
         d.year, d.month, d.month_name, d.quarter, d.year_month,
         c.segment, c.region, c.country, c.zone,
         p.category, p.subcategory,
-        o.order_id AS dim_order_id, o.ship_days,
+        o.order_id AS dim_order_id,
+        c.k * p.k AS w_cp,
+        c.k * p.k * o.k AS w,
+        o.ship_days_sum, o.ship_days_n,
         f.customer_id, f.sales, f.profit, f.quantity, f.discount_amount,
         f.unit_price, f.discount, f.margin_pct,
         f.target, f.attainment_pct, f.target_gap,
         f.is_loss, f.is_deep_discount, f.has_discount
     FROM {fact} f
     JOIN {dim_date} d ON f.date_key = d.date_id
-    JOIN {dim_product} p ON f.product_id = p.product_id
-    JOIN {dim_customer} c ON f.customer_id = c.customer_id
-    JOIN {dim_order} o ON f.order_id = o.order_id
+    JOIN product_class p ON f.product_id = p.product_id
+    JOIN customer_geo c ON f.customer_id = c.customer_id
+    JOIN order_rows o ON f.order_id = o.order_id
 ),
 grouped AS (
     SELECT
@@ -26,21 +48,25 @@ grouped AS (
         segment, region, country, zone, category, subcategory,
         COUNT(DISTINCT dim_order_id) AS order_count,
         COUNT(DISTINCT customer_id) AS customer_count,
-        CAST(SUM(sales) AS DECIMAL(25,2)) AS revenue,
-        CAST(SUM(profit) AS DECIMAL(25,2)) AS total_profit,
-        CAST(SUM(quantity) AS DECIMAL(20,2)) AS total_quantity,
-        CAST(SUM(discount_amount) AS DECIMAL(25,2)) AS total_discount,
-        try_divide(CAST(SUM(sales) AS DOUBLE), COUNT(sales)) AS avg_line_sales,
-        try_divide(CAST(SUM(unit_price) AS DOUBLE), COUNT(unit_price)) AS avg_unit_price,
-        try_divide(CAST(SUM(discount) AS DOUBLE), COUNT(discount)) AS avg_discount,
-        try_divide(CAST(SUM(margin_pct) AS DOUBLE), COUNT(margin_pct)) AS avg_margin_pct,
-        try_divide(CAST(SUM(ship_days) AS DOUBLE), COUNT(ship_days)) AS avg_ship_days,
+        CAST(SUM(sales * w) AS DECIMAL(25,2)) AS revenue,
+        CAST(SUM(profit * w) AS DECIMAL(25,2)) AS total_profit,
+        CAST(SUM(quantity * w) AS DECIMAL(20,2)) AS total_quantity,
+        CAST(SUM(discount_amount * w) AS DECIMAL(25,2)) AS total_discount,
+        try_divide(CAST(SUM(sales * w) AS DOUBLE), SUM(CASE WHEN sales IS NOT NULL THEN w END)) AS avg_line_sales,
+        try_divide(CAST(SUM(unit_price * w) AS DOUBLE), SUM(CASE WHEN unit_price IS NOT NULL THEN w END))
+            AS avg_unit_price,
+        try_divide(CAST(SUM(discount * w) AS DOUBLE), SUM(CASE WHEN discount IS NOT NULL THEN w END))
+            AS avg_discount,
+        try_divide(CAST(SUM(margin_pct * w) AS DOUBLE), SUM(CASE WHEN margin_pct IS NOT NULL THEN w END))
+            AS avg_margin_pct,
+        try_divide(CAST(SUM(ship_days_sum * w_cp) AS DOUBLE), SUM(ship_days_n * w_cp)) AS avg_ship_days,
         MAX(target) AS max_target,
-        try_divide(CAST(SUM(attainment_pct) AS DOUBLE), COUNT(attainment_pct)) AS avg_attainment_pct,
-        CAST(SUM(target_gap) AS DECIMAL(26,2)) AS total_target_gap,
-        COUNT_IF(is_loss) AS loss_lines,
-        COUNT_IF(is_deep_discount) AS deep_discount_lines,
-        COUNT_IF(has_discount) AS discounted_lines
+        try_divide(CAST(SUM(attainment_pct * w) AS DOUBLE), SUM(CASE WHEN attainment_pct IS NOT NULL THEN w END))
+            AS avg_attainment_pct,
+        CAST(SUM(target_gap * w) AS DECIMAL(26,2)) AS total_target_gap,
+        CAST(SUM(CASE WHEN is_loss THEN w ELSE 0 END) AS BIGINT) AS loss_lines,
+        CAST(SUM(CASE WHEN is_deep_discount THEN w ELSE 0 END) AS BIGINT) AS deep_discount_lines,
+        CAST(SUM(CASE WHEN has_discount THEN w ELSE 0 END) AS BIGINT) AS discounted_lines
     FROM star
     GROUP BY year, month, month_name, quarter, year_month,
              segment, region, country, zone, category, subcategory
