@@ -7,9 +7,8 @@ whole-stage code and never call back into Python.
 from tillroll.functions.expressions import (
     build_time,
     decimal_ratio,
+    exact_decimal_ratio,
     flag,
-    mean,
-    rounded_mean,
     trim_spaces,
     upper_trim,
 )
@@ -17,9 +16,8 @@ from tillroll.functions.expressions import (
 __all__ = [
     "build_time",
     "decimal_ratio",
+    "exact_decimal_ratio",
     "flag",
-    "mean",
-    "rounded_mean",
     "trim_spaces",
     "upper_trim",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,16 +37,18 @@ def decimal_ratio(
     return F.round(F.try_divide(num, denominator), places).cast(f"decimal({precision},{places})")
 
 
-def mean(col: Column | str) -> Column:
-    """Unrounded mean as a double: exact decimal sum over the non-NULL count."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+def exact_decimal_ratio(numerator: Column, denominator: Column, places: int = 2, times: int = 1) -> Column:
+    """times * numerator / denominator of two sums, rounded once, half away from zero.
 
-
-def rounded_mean(col: Column | str, places: int, precision: int) -> Column:
-    """Mean rounded once, half away from zero, from the exact decimal sum."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.try_divide(F.sum(c), F.count(c)), places).cast(f"decimal({precision},{places})")
+    Decimal division keeps only the digits its type has room for; here the
+    remainder decides.  A zero denominator gives NULL.
+    """
+    n, d = (F.abs(c).cast("decimal(27,2)") for c in (numerator, denominator))
+    scaled = n * F.lit(2 * times * 10**places).cast("decimal(9,0)") + d
+    doubled = F.nullif(d * F.lit(2).cast("decimal(1,0)"), F.lit(0).cast("decimal(1,0)"))
+    whole = F.call_function("div", scaled, doubled).cast("decimal(20,0)")
+    sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1).cast("decimal(1,0)")
+    return sign * whole * F.lit(Decimal(1).scaleb(-places))
 
 
 def build_time(run_ts: dt.datetime | None = None) -> Column:

@@ -6,14 +6,13 @@ runs one part of the mart and returns the result as a DataFrame.
 
 Jobs that need the built mart share one build per folder and parameters:
 the first such job loads the raw tables and writes every layer; later jobs
-read the stored tables for as long as the catalog still points at that
-build's versions.
+read the stored tables for as long as the input files are the same and the
+catalog still points at that build's versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,31 +28,44 @@ from tillroll.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, publish_t
 # delivered before it are already in the table, later rows form the new batch.
 FIRST_LOAD_CUTOFF = dt.datetime(2014, 1, 1)
 
-_BUILDS: dict[tuple[int, str, BuildParams], Mart] = {}
+_BUILDS: dict[tuple[int, str, BuildParams], tuple[tuple, Mart]] = {}
 
 
-def mart_for(spark: SparkSession, folder: str, params: BuildParams = BuildParams()) -> Mart:
-    """The mart built from ``folder``; built now unless this process already
-    built it and the catalog still points at that build's tables."""
-    key = (id(spark), os.path.abspath(folder), params)
-    built = _BUILDS.get(key)
-    if built is not None and built.locations == mart_plan.current_locations(spark):
-        return built
+def _still_built(spark: SparkSession, folder: str, params: BuildParams) -> Mart | None:
+    """An earlier build, if its input files and its tables are still the same."""
+    state, built = _BUILDS.get((id(spark), folder, params), (None, None))
+    if built is None or state != inputs.files_state(spark, folder, "order_lines", "sales_targets"):
+        return None
+    return built if built.locations == mart_plan.current_locations(spark) else None
+
+
+def _build(spark: SparkSession, folder: str, params: BuildParams) -> Mart:
+    state = inputs.files_state(spark, folder, "order_lines", "sales_targets")
     built = mart_plan.build_mart(spark, inputs.order_lines(spark, folder), inputs.sales_targets(spark, folder), params)
-    _BUILDS[key] = built
+    _BUILDS[id(spark), folder, params] = state, built
     return built
 
 
+def mart_for(spark: SparkSession, folder: str, params: BuildParams = BuildParams()) -> Mart:
+    """The mart built from ``folder``; built now unless this process already built
+    it from the same files and the catalog still points at that build's tables."""
+    return _still_built(spark, folder, params) or _build(spark, folder, params)
+
+
 # --- loading -----------------------------------------------------------------
 
 
 def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw line table: latest delivery per exact line id, NULL ids all kept."""
-    return mart_for(spark, folder).raw_lines
+    if built := _still_built(spark, folder, BuildParams()):
+        return built.raw_lines
+    return publish_table(load.load_order_lines(inputs.order_lines(spark, folder)), BRONZE, "order_lines")
 
 
 def load_sales_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return mart_for(spark, folder).raw_targets
+    if built := _still_built(spark, folder, BuildParams()):
+        return built.raw_targets
+    return publish_table(load.load_sales_targets(inputs.sales_targets(spark, folder)), BRONZE, "sales_targets")
 
 
 def _split_at(delivered: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -101,8 +113,7 @@ def report_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Build every layer from the delivered rows and count each object."""
-    built = mart_plan.build_mart(spark, inputs.order_lines(spark, folder), inputs.sales_targets(spark, folder))
-    _BUILDS[(id(spark), os.path.abspath(folder), built.params)] = built
+    built = _build(spark, folder, BuildParams())
     return mart_plan.build_summary(spark, built)
 
 
@@ -360,6 +371,12 @@ def approx_customer_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return customers.approx_customer_quartiles(m.fact, m.dim_customer)
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue by month of first order and months since."""
+    m = mart_for(spark, folder)
+    return customers.customer_cohorts(fact.in_calendar(m.clean_lines, m.params.start, m.params.end))
+
+
 def customer_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     m = mart_for(spark, folder)
     return customers.customer_status_by_month(m.fact, m.dim_date)

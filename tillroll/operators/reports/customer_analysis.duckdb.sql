@@ -1,68 +1,39 @@
 -- DuckDB: the customer report over sales_fact, calendar_days, dim_customer and
 -- dim_order, as of 2015-12-31.
-WITH customer_rows AS (
-    SELECT c.customer_id, c.customer_name, c.segment, c.city, c.region, c.country, c.zone,
-           f.order_id, f.product_id, f.sales, f.profit, f.quantity, f.unit_price, f.discount, o.ship_mode, d.date_day
-    FROM sales_fact f
+WITH attribute_rows AS (SELECT customer_id, count(*) AS k FROM dim_customer GROUP BY customer_id),
+cuts AS (
+    SELECT quantile_cont(CAST(spent * k AS DOUBLE), [0.25, 0.5, 0.75]) AS q
+    FROM (SELECT customer_id, sum(sales) AS spent FROM sales_fact GROUP BY customer_id) JOIN attribute_rows USING (customer_id)
+),
+lines AS (
+    SELECT f.*, o.ship_mode FROM sales_fact f
     JOIN calendar_days d ON f.date_key = d.date_id
-    JOIN dim_customer c ON f.customer_id = c.customer_id
     JOIN dim_order o ON f.order_id = o.order_id
 ),
-per_customer AS (
-    SELECT c.customer_id, sum(f.sales) AS total
-    FROM sales_fact f JOIN dim_customer c ON f.customer_id = c.customer_id
-    GROUP BY c.customer_id
-),
-quartiles AS (
-    SELECT quantile_cont(CAST(total AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(total AS DOUBLE), 0.5) AS p50,
-           quantile_cont(CAST(total AS DOUBLE), 0.75) AS p75
-    FROM per_customer
-),
-rfm AS (
-    SELECT customer_id, customer_name, segment, city, region, country, zone,
-        max(date_day) AS recency_date,
-        count(DISTINCT order_id) AS order_count,
-        CAST(sum(sales) AS DECIMAL(25,2)) AS revenue,
-        CAST(sum(profit) AS DECIMAL(25,2)) AS total_profit,
-        CAST(sum(quantity) AS DECIMAL(20,2)) AS total_quantity,
-        count(DISTINCT product_id) AS product_count,
-        sum(CAST(sales * 100 AS HUGEINT)) AS sales_c, count(sales) AS sales_n,
-        sum(CAST(unit_price * 100 AS HUGEINT)) AS price_c, count(unit_price) AS price_n,
-        sum(CAST(discount * 10000 AS HUGEINT)) AS disc_c, count(discount) AS disc_n,
-        min(date_day) AS first_order,
-        CAST(datediff('day', min(date_day), max(date_day)) AS INTEGER) AS lifetime_days
-    FROM customer_rows
-    GROUP BY customer_id, customer_name, segment, city, region, country, zone
+modes AS (
+    SELECT customer_id, ship_mode FROM lines WHERE ship_mode IS NOT NULL GROUP BY customer_id, ship_mode
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, ship_mode) = 1
 ),
-mode_ranked AS (
-    SELECT customer_id, customer_name, segment, city, region, country, zone, ship_mode,
-        row_number() OVER (PARTITION BY customer_id, customer_name, segment, city, region, country, zone
-                           ORDER BY count(*) DESC, ship_mode ASC) AS rn
-    FROM customer_rows
-    WHERE ship_mode IS NOT NULL
-    GROUP BY customer_id, customer_name, segment, city, region, country, zone, ship_mode
+sums AS (
+    SELECT customer_id, min(date_key) AS first_order, max(date_key) AS last_order,
+        count(DISTINCT order_id) AS orders, count(DISTINCT product_id) AS products,
+        sum(sales) AS revenue, sum(profit) AS profit, sum(quantity) AS quantity,
+        sum(CAST(sales * 100 AS HUGEINT)) AS s, count(sales) AS s_n,
+        sum(CAST(unit_price * 100 AS HUGEINT)) AS p, count(unit_price) AS p_n,
+        sum(CAST(discount * 10000 AS HUGEINT)) AS d, count(discount) AS d_n
+    FROM lines GROUP BY customer_id
 )
-SELECT r.customer_id, r.customer_name, r.segment, r.city, r.region, r.country, r.zone,
-    r.recency_date, r.order_count, r.revenue, r.total_profit, r.total_quantity, r.product_count,
-    CASE WHEN sales_n > 0 THEN CAST(CAST(sign(sales_c) * ((2 * abs(sales_c) + sales_n) // (2 * sales_n))
-         AS DECIMAL(38,0)) * 0.01 AS DECIMAL(15,2)) END AS avg_line_sales,
-    CASE WHEN price_n > 0 THEN CAST(CAST(sign(price_c) * ((2 * abs(price_c) + price_n) // (2 * price_n))
-         AS DECIMAL(38,0)) * 0.01 AS DECIMAL(15,2)) END AS avg_unit_price,
-    CASE WHEN disc_n > 0 THEN CAST(CAST(sign(disc_c) * ((2 * abs(disc_c) + disc_n) // (2 * disc_n))
-         AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(5,4)) END AS avg_discount,
-    m.ship_mode AS preferred_ship_mode,
-    r.first_order, r.recency_date AS last_order, r.lifetime_days,
-    CASE WHEN datediff('day', r.recency_date, DATE '2015-12-31') <= 30 THEN 'Active'
-         WHEN datediff('day', r.recency_date, DATE '2015-12-31') <= 90 THEN 'At risk'
-         WHEN datediff('day', r.recency_date, DATE '2015-12-31') <= 180 THEN 'Dormant'
-         ELSE 'Lost' END AS status,
-    q.p75, q.p50, q.p25,
-    CASE WHEN r.revenue >= q.p75 THEN 'VIP' WHEN r.revenue >= q.p50 THEN 'Important'
-         WHEN r.revenue >= q.p25 THEN 'Standard' ELSE 'Occasional' END AS value_tier
-FROM rfm r
-LEFT JOIN mode_ranked m
-  ON m.rn = 1 AND r.customer_id IS NOT DISTINCT FROM m.customer_id
- AND r.customer_name IS NOT DISTINCT FROM m.customer_name AND r.segment IS NOT DISTINCT FROM m.segment
- AND r.city IS NOT DISTINCT FROM m.city AND r.region IS NOT DISTINCT FROM m.region
- AND r.country IS NOT DISTINCT FROM m.country AND r.zone IS NOT DISTINCT FROM m.zone
-CROSS JOIN quartiles q
+SELECT c.customer_id, c.customer_name, c.segment, c.city, c.region, c.country, c.zone,
+    last_order AS recency_date, orders AS order_count, CAST(revenue AS DECIMAL(25,2)) AS revenue,
+    CAST(profit AS DECIMAL(25,2)) AS total_profit, CAST(quantity AS DECIMAL(20,2)) AS total_quantity, products AS product_count,
+    CASE WHEN s_n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) + s_n) // (2 * s_n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(15,2)) END AS avg_line_sales,
+    CASE WHEN p_n > 0 THEN CAST(CAST(sign(p) * ((2 * abs(p) + p_n) // (2 * p_n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(15,2)) END AS avg_unit_price,
+    CASE WHEN d_n > 0 THEN CAST(CAST(sign(d) * ((2 * abs(d) + d_n) // (2 * d_n)) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(5,4)) END AS avg_discount,
+    m.ship_mode AS preferred_ship_mode, first_order, last_order,
+    CAST(last_order - first_order AS INTEGER) AS lifetime_days,
+    CASE WHEN DATE '2015-12-31' - last_order <= 30 THEN 'Active' WHEN DATE '2015-12-31' - last_order <= 90 THEN 'At risk'
+         WHEN DATE '2015-12-31' - last_order <= 180 THEN 'Dormant' ELSE 'Lost' END AS status,
+    q[3] AS p75, q[2] AS p50, q[1] AS p25,
+    CASE WHEN revenue >= q[3] THEN 'VIP' WHEN revenue >= q[2] THEN 'Important'
+         WHEN revenue >= q[1] THEN 'Standard' ELSE 'Occasional' END AS value_tier
+FROM dim_customer c JOIN sums ON c.customer_id = sums.customer_id LEFT JOIN modes m ON c.customer_id = m.customer_id CROSS JOIN cuts

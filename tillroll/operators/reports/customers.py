@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.expressions import exact_decimal_ratio
 from tillroll.functions.ranking import exact_percentiles
 from tillroll.operators.reports import templates
 
@@ -73,8 +74,9 @@ customer_value_tier = _part(VALUE_TIER)
 def revenue_per_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Sum of sales per customer id over the fact joined to the customer
     dimension (an id with k dimension rows counts its lines k times)."""
-    ids = dim_customer.select("customer_id")
-    return fact.join(ids, "customer_id").groupBy("customer_id").agg(F.sum("sales").alias("total"))
+    times = dim_customer.groupBy("customer_id").agg(F.count(F.lit(1)).cast("decimal(9,0)").alias("times"))
+    spent = fact.groupBy("customer_id").agg(F.sum("sales").alias("spent"))
+    return spent.join(times, "customer_id").select("customer_id", (F.col("spent") * F.col("times")).alias("total"))
 
 
 def customer_quartiles(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -161,3 +163,28 @@ def customer_status_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         .where(F.col("customers") > 0)
     )
     return counted.select("month_end", "status", F.col("customers").cast("bigint").alias("customers"))
+
+
+def customer_cohorts(lines: DataFrame) -> DataFrame:
+    """Customers and revenue retained, by month of first order and months since.
+
+    Lines are added up per customer and month first; a customer's months are few,
+    so finding the first one needs no window over lines.
+    """
+    monthly = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales").alias("sales"))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = (
+        monthly.join(first, "customer_id")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("sales").cast("decimal(25,2)").alias("revenue"))
+    )
+    start = cohorts.where("months_since = 0").select(
+        "cohort_month", F.col("customers").alias("cohort_size"), F.col("revenue").alias("first_revenue")
+    )
+    share = exact_decimal_ratio(F.col("customers"), F.col("cohort_size"), times=100)
+    kept = F.when(F.col("first_revenue") > 0, exact_decimal_ratio(F.col("revenue"), F.col("first_revenue"), times=100))
+    return cohorts.join(start, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "customers", share.cast("decimal(20,2)").alias("customers_pct"),
+        "revenue", kept.cast("decimal(20,2)").alias("revenue_pct"),
+    )

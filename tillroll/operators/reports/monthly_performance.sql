@@ -89,6 +89,6 @@ SELECT
     loss_lines, deep_discount_lines, discounted_lines,
     CAST(prev_revenue AS DECIMAL(25,2)) AS prev_revenue,
     CAST(CASE WHEN prev_revenue > 0
-              THEN ROUND(try_divide((revenue - prev_revenue) * 100, prev_revenue), 2)
+              THEN {growth_pct}
          END AS DECIMAL(20,2)) AS growth_pct
 FROM with_prev

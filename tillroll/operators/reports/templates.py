@@ -13,9 +13,37 @@ from tillroll.functions.expressions import as_date
 _HERE = Path(__file__).parent
 
 
+def exact_ratio(numerator: str, denominator: str, places: int = 2, times: int = 1) -> str:
+    """SQL for times * numerator / denominator, rounded once, half away from zero.
+
+    Integer division of the doubled operands is exact, where a decimal quotient
+    has already been rounded to the digits that its type has room for.  A zero
+    denominator gives NULL.
+    """
+    n, d = f"({numerator})", f"({denominator})"
+    halves = f"(2 * {times * 10**places} * ABS({n}) + ABS({d})) DIV NULLIF(2 * ABS({d}), 0)"
+    return f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END * CAST({halves} AS DECIMAL(20,0)) * {10**-places:.{places}f}"
+
+
+# Placeholders for ratios of sums, over the column names of the reports that use them.
+RATIOS = {
+    "avg_line_sales": exact_ratio("g.revenue", "g.sales_lines"),
+    "avg_unit_price": exact_ratio("g.price_sum", "g.price_lines"),
+    "avg_discount": exact_ratio("g.discount_sum", "g.discount_lines", places=4),
+    "avg_margin_pct": exact_ratio("margin_sum", "margin_lines"),
+    "realized_margin_pct": exact_ratio("total_profit", "revenue", times=100),
+    "revenue_per_order": exact_ratio("revenue", "order_count"),
+    "revenue_share_pct": exact_ratio("revenue", "all_revenue", times=100),
+    "growth_pct": exact_ratio("CAST(revenue - prev_revenue AS DECIMAL(25,2))", "CAST(prev_revenue AS DECIMAL(25,2))", times=100),
+}
+
+
 @cache
 def template(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    for ratio, sql in RATIOS.items():
+        text = text.replace(f"{{{ratio}}}", sql)
+    return text
 
 
 def date_literal(as_of: dt.date | str | None) -> str:

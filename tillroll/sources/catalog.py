@@ -21,8 +21,8 @@ ANALYTICS = "analytics"
 TEST_FAILURES = "test_failures"
 QUARANTINE = "quarantine"
 
-# Version folders written by this process; only these may be removed again.
-_WRITTEN_HERE: set[str] = set()
+# Version folders written by this process and when; only these may be removed again.
+_WRITTEN_HERE: dict[str, float] = {}
 
 
 def ensure_namespace(spark: SparkSession, layer: str) -> str:
@@ -60,17 +60,16 @@ def version_folder(spark: SparkSession, layer: str, name: str, version: str) ->
 
 
 def publish_table(
-    df: DataFrame, layer: str, name: str, *, version: str | None = None, retire_previous: bool = True
+    df: DataFrame, layer: str, name: str, *, version: str | None = None
 ) -> DataFrame:
     """Write ``df`` as table ``layer.name``, replacing any previous version atomically.
 
     The new rows are written to a fresh version folder; the catalog entry is
-    repointed only after that write succeeds.  A previous version folder is
-    removed only when this process wrote it (``retire_previous``), never one
-    found on storage.  A caller that may repeat a write (a replayed stream
-    batch) passes a fixed ``version`` name: a partial folder left by a failed
-    attempt is then overwritten.  Returns the table as read back from the
-    catalog.
+    repointed only after that write succeeds.  The previous version stays for
+    those who still read it; :func:`expire_versions` removes old ones.  A caller
+    that may repeat a write (a replayed stream batch) passes a fixed ``version``
+    name: a partial folder left by a failed attempt is then overwritten.
+    Returns the table as read back from the catalog.
     """
     spark = df.sparkSession
     root = ensure_namespace(spark, layer)
@@ -80,7 +79,7 @@ def publish_table(
     else:
         version = f"{root}/{name}/{version}"
         df.write.mode("overwrite").format("parquet").save(version)
-    _WRITTEN_HERE.add(version)
+    _WRITTEN_HERE[version] = time.time()
 
     ident = qualified(layer, name)
     previous = table_location(spark, layer, name)
@@ -93,12 +92,29 @@ def publish_table(
         else:
             spark.sql(f"DROP TABLE {ident}")
             spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{version}'")
-        if retire_previous and previous in _WRITTEN_HERE and previous != version:
-            _delete_path(spark, previous)
-            _WRITTEN_HERE.discard(previous)
     return spark.table(ident)
 
 
+def expire_versions(spark: SparkSession, layer: str, name: str, older_than: float) -> int:
+    """Remove the table's replaced versions written over ``older_than`` seconds ago; return their number.
+
+    Touches only folders that this process wrote, and never the current version.
+    A DataFrame that still reads a removed version fails, so keep versions for
+    as long as the longest job runs.
+    """
+    current, root = table_location(spark, layer, name), f"{ensure_namespace(spark, layer)}/{name}/"
+    old = [v for v, at in _WRITTEN_HERE.items() if v.startswith(root) and v != current and at <= time.time() - older_than]
+    for version in old:
+        _delete_path(spark, version)
+        del _WRITTEN_HERE[version]
+    return len(old)
+
+
+def drop_table(spark: SparkSession, layer: str, name: str) -> None:
+    """Forget the table; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(layer, name)}")
+
+
 def read_layer_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(qualified(layer, name))
 

@@ -20,6 +20,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def files_state(spark: SparkSession, folder: str, *names: str) -> tuple:
+    """Path, size and modification time of the tables' files: equal as long as no delivery changes them."""
+    files = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in system.listStatus(path)]
+    return tuple(sorted(files))
+
+
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered order-line rows as landed, copies and corrections included."""
     return read_table(spark, folder, "order_lines")
