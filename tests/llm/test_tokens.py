@@ -41,6 +41,8 @@ def test_encode_and_decode_tables(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
     rows = byte_bpe.decode(byte_bpe.encode(docs, tokenizer), tokenizer).collect()
     assert sorted((r["doc_id"], r["decoded"]) for r in rows) == [(i, t or "") for i, t in enumerate(texts)]
+    both = byte_bpe.round_trip(docs, tokenizer).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(both) == sorted((r["doc_id"], r["token_ids"], r["decoded"]) for r in rows)
     assert byte_bpe.decode(byte_bpe.encode(docs.limit(0), tokenizer), tokenizer).count() == 0
 
 

@@ -208,14 +208,27 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "token_ids", name: str =
     return kept.mapInArrow(texts, StructType([*kept.schema, StructField(name, StringType())]))
 
 
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` and ``decoded`` as :func:`decode` do, with one encoder a worker."""
+
+    @F.arrow_udf("struct<token_ids binary, decoded string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = load(tokenizer)
+        ids = pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+        decoded = pa.array((bpe.decode(i.as_py()) for i in ids), pa.string(), size=len(ids))
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    found = docs.withColumn("_found", both(F.col(text)))
+    return found.withColumns({c: F.col(f"_found.{c}") for c in ("token_ids", "decoded")}).drop("_found")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Length and digest of every document's ids, and digest of the text they decode to.
 
     The tokenizer file is looked for in the folder that TOKENIZER_DIR names.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer).drop("text")
-    return decode(encoded, tokenizer).select(
+    return round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
