@@ -364,6 +364,86 @@ FINAL_SELECTS["stored_failures"] = f"""
     SELECT table_name, column_name, "check", failures AS stored_rows
     FROM ({FINAL_SELECTS["quality_report"]}) WHERE NOT passed"""
 
+_IN_CALENDAR = "order_date BETWEEN DATE '2012-01-01' AND DATE '2015-12-31'"
+
+FINAL_SELECTS["order_line_history"] = f"""
+    SELECT * EXCLUDE (delivered_at, rn), delivered_at AS valid_from,
+           CASE WHEN line_id IS NOT NULL THEN lead(delivered_at) OVER (PARTITION BY line_id ORDER BY delivered_at) END AS valid_to
+    FROM (SELECT *, row_number() OVER (PARTITION BY line_id, delivered_at ORDER BY source_file DESC, file_row_number DESC) AS rn
+          FROM {FILE_ROWS})
+    WHERE line_id IS NULL OR rn = 1"""
+
+_REPORTED_MONTHS = """(
+    SELECT d.month, min(struct_pack(at := run_at, id := run_id)) AS run
+    FROM (SELECT unnest(generate_series(TIMESTAMP '2012-01-01', TIMESTAMP '2015-12-01', INTERVAL 1 MONTH)) AS month) d
+    LEFT JOIN build_runs ON run_at >= d.month + INTERVAL 1 MONTH GROUP BY d.month)"""
+FINAL_SELECTS["revenue_restatements"] = f"""
+    SELECT *, CASE WHEN first_revenue > 0 THEN {_hundredths(
+        "CAST(revenue_change * 100 AS HUGEINT) * 10000", "CAST(first_revenue * 100 AS HUGEINT)", 20)} END AS change_pct
+    FROM (
+        SELECT strftime(m.month, '%Y-%m') AS year_month, m.run.id AS first_run_id,
+               CASE WHEN m.run.id IS NOT NULL THEN coalesce(f.n, 0) END AS first_lines,
+               CASE WHEN m.run.id IS NOT NULL THEN CAST(coalesce(f.s, 0) AS DECIMAL(25,2)) END AS first_revenue,
+               coalesce(c.n, 0) AS current_lines, CAST(coalesce(c.s, 0) AS DECIMAL(25,2)) AS current_revenue,
+               current_revenue - first_revenue AS revenue_change
+        FROM {_REPORTED_MONTHS} m
+        LEFT JOIN (
+            SELECT month, count(*) AS n, sum(sales) AS s
+            FROM (SELECT m.month, o.*, row_number() OVER (PARTITION BY m.month, line_id
+                         ORDER BY delivered_at DESC, source_file DESC, file_row_number DESC) AS rn
+                  FROM order_lines o JOIN {_REPORTED_MONTHS} m ON o.delivered_at <= m.run.at)
+            WHERE (line_id IS NULL OR rn = 1) AND date_trunc('month', order_date) = month AND order_id IS NOT NULL
+              AND customer_id IS NOT NULL AND product_id IS NOT NULL AND sales IS NOT NULL AND quantity > 0
+            GROUP BY month) f ON f.month = m.month
+        LEFT JOIN (SELECT date_trunc('month', order_date) AS month, count(*) AS n, sum(sales) AS s FROM clean_sales GROUP BY 1) c
+          ON c.month = m.month)"""
+
+FINAL_SELECTS["target_achievement"] = f"""
+    SELECT coalesce(s.year_month, t.year_month) AS year_month, coalesce(s.category, t.category) AS category,
+           coalesce(s.segment, t.segment) AS segment, CAST(coalesce(s.revenue, 0) AS DECIMAL(25,2)) AS revenue, t.target,
+           coalesce(t.target_days, 0) AS target_days,
+           CASE WHEN t.target > 0 THEN {_hundredths(
+               "CAST(coalesce(s.revenue, 0) * 100 AS HUGEINT) * 10000", "CAST(t.target * 100 AS HUGEINT)", 20)} END AS attainment_pct,
+           CAST(coalesce(s.revenue, 0) - t.target AS DECIMAL(26,2)) AS target_gap
+    FROM (SELECT strftime(order_date, '%Y-%m') AS year_month, category, segment, sum(sales) AS revenue
+          FROM clean_sales WHERE {_IN_CALENDAR} GROUP BY ALL) s
+    FULL JOIN (
+        SELECT strftime(target_date, '%Y-%m') AS year_month, category, segment,
+               CAST(sum(target) AS DECIMAL(25,2)) AS target, count(*) AS target_days
+        FROM (SELECT trim(category) AS category, upper(trim(segment)) AS segment, target_date, target,
+                     row_number() OVER (PARTITION BY trim(category), upper(trim(segment)), target_date
+                                        ORDER BY delivered_at DESC, source_file DESC, file_row_number DESC) AS rn
+              FROM sales_targets WHERE category IS NOT NULL AND segment IS NOT NULL
+                AND target_date BETWEEN DATE '2012-01-01' AND DATE '2015-12-31')
+        WHERE rn = 1 AND target > 0 GROUP BY ALL) t
+      ON s.year_month = t.year_month AND s.category = t.category AND s.segment = t.segment"""
+
+_BASKETS = f"(SELECT DISTINCT order_id, product_id FROM clean_sales WHERE {_IN_CALENDAR})"
+FINAL_SELECTS["products_bought_together"] = f"""
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+           any_value(m.n) AS orders_a, any_value(k.n) AS orders_b,
+           CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM {_BASKETS})
+               / (CAST(any_value(m.n) AS DOUBLE) * any_value(k.n)) AS lift
+    FROM {_BASKETS} a JOIN {_BASKETS} b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    JOIN (SELECT product_id, count(*) AS n FROM {_BASKETS} GROUP BY 1) m ON m.product_id = a.product_id
+    JOIN (SELECT product_id, count(*) AS n FROM {_BASKETS} GROUP BY 1) k ON k.product_id = b.product_id
+    GROUP BY 1, 2"""
+
+_SCORES = f"""(
+    SELECT year, month, segment, zone, category, grouping(month) = 1 AS all_months, grouping(segment) = 1 AS all_segments,
+           grouping(zone) = 1 AS all_zones, grouping(category) = 1 AS all_categories,
+           count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+           CAST(sum(sales) AS DECIMAL(25,2)) AS revenue, CAST(sum(profit) AS DECIMAL(25,2)) AS profit
+    FROM clean_sales WHERE {_IN_CALENDAR} GROUP BY year, CUBE (month, segment, zone, category))"""
+FINAL_SELECTS["sales_scorecard"] = f"""
+    SELECT n.*, p.revenue AS prev_revenue, CASE WHEN p.revenue > 0 THEN {_hundredths(
+        "CAST((n.revenue - p.revenue) * 100 AS HUGEINT) * 10000", "CAST(p.revenue * 100 AS HUGEINT)", 20)} END AS growth_pct
+    FROM {_SCORES} n LEFT JOIN {_SCORES} p
+      ON p.year = n.year - 1 AND p.all_months = n.all_months AND p.all_segments = n.all_segments AND p.all_zones = n.all_zones
+     AND p.all_categories = n.all_categories AND p.month IS NOT DISTINCT FROM n.month
+     AND p.segment IS NOT DISTINCT FROM n.segment AND p.zone IS NOT DISTINCT FROM n.zone
+     AND p.category IS NOT DISTINCT FROM n.category"""
+
 
 def query(name: str) -> str:
     """The DuckDB statement for query ``name``."""

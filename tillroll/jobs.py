@@ -17,12 +17,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, calendar, clean, dimensions, fact, load, quality
-from tillroll.operators.reports import customers, monthly, products
+from tillroll.operators import audit, calendar, clean, dimensions, fact, history, load, quality
+from tillroll.operators.reports import customers, monthly, products, sales
 from tillroll.plans import mart as mart_plan
 from tillroll.plans.mart import BuildParams, Mart
 from tillroll.sources import inputs
-from tillroll.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, publish_table
+from tillroll.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, SNAPSHOTS, publish_table
 
 # The moment an earlier load took place, for the incremental-load jobs: rows
 # delivered before it are already in the table, later rows form the new batch.
@@ -403,6 +403,35 @@ def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.rfm_clusters(m.fact, m.params.as_of)
 
 
+# --- sales reports and history ---------------------------------------------------------
+
+
+def _calendar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    m = mart_for(spark, folder)
+    return fact.in_calendar(m.clean_lines, m.params.start, m.params.end)
+
+
+def target_achievement(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.target_achievement(_calendar_lines(spark, folder), inputs.sales_targets(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.products_bought_together(_calendar_lines(spark, folder))
+
+
+def sales_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sales_scorecard(_calendar_lines(spark, folder))
+
+
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each line, written to the snapshots namespace."""
+    return publish_table(history.order_line_history(inputs.order_lines(spark, folder)), SNAPSHOTS, "order_line_history")
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revenue_restatements(inputs.order_lines(spark, folder), inputs.build_runs(spark, folder))
+
+
 # --- checks and audits ---------------------------------------------------------------
 
 

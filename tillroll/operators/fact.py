@@ -96,7 +96,7 @@ def sales_fact(
     """Sales fact: one row per clean line inside the calendar and matching target.
 
     Rows equal in every column but the audit times are kept once (the
-    latest ``loaded_at`` stays).  Lines outside the calendar are dropped; the
+    latest times stay); ``transformed_at`` is when the line was cleaned.  Lines outside the calendar are dropped; the
     rejected-lines audit keeps track of them.
     """
     lines = in_calendar(clean_lines, start, end)
@@ -125,13 +125,13 @@ def sales_fact(
         t.isNull().alias("has_no_target"),
         has_discount().alias("has_discount"),
         "loaded_at",
+        "transformed_at",
     )
     business = [c for c in FACT_COLUMNS if c not in AUDIT_COLUMNS]
-    stamp = build_time(run_ts)
     return (
         rows.groupBy(*business)
-        .agg(F.max("loaded_at").alias("loaded_at"))
-        .select(*business, "loaded_at", stamp.alias("transformed_at"), stamp.alias("created_at"))
+        .agg(F.max("loaded_at").alias("loaded_at"), F.max("transformed_at").alias("transformed_at"))
+        .select(*business, "loaded_at", "transformed_at", build_time(run_ts).alias("created_at"))
     )
 
 

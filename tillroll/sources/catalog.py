@@ -20,6 +20,7 @@ GOLD = "gold"
 ANALYTICS = "analytics"
 TEST_FAILURES = "test_failures"
 QUARANTINE = "quarantine"
+SNAPSHOTS = "snapshots"
 
 # Version folders written by this process and when; only these may be removed again.
 _WRITTEN_HERE: dict[str, float] = {}
