@@ -116,3 +116,13 @@ def test_nearest_neighbours(spark, monkeypatch):
         assert np.allclose([r["score"] for r in rows if r["query_id"] == query], far[expected], atol=0)
     few = rotated_codes.nearest(table.where("vec_id = 0"), table.where("vec_id < 3"))
     assert few.count() == 2 and rotated_codes.nearest(table.limit(0), table).count() == 0
+
+
+def test_repeated_vector_ids(spark):
+    rows = [(5, [1.0, 0.0], "a"), (5, [0.0, 1.0], "a"), (3, [1.0, 0.01], "a"), (9, [0.01, 1.0], "a"), (9, [0.01, 1.0], "a"), (4, [1.0, 0.0], "b")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    found = sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in cover_tree.near_duplicates(table).collect())
+    assert found == [(3, 1, 3), (4, 0, 4), (5, 1, 3), (5, 2, 5), (9, 2, 5), (9, 2, 5)]
+    asked = table.where("vec_id = 4")
+    near = rotated_codes.nearest(asked.unionByName(asked), table, k=3).orderBy("rank").collect()
+    assert [r["vec_id"] for r in near] == [5, 3, 9]

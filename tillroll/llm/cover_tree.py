@@ -205,10 +205,11 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     """
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).cast("string").alias("label"))
     good = usable(rows.where(F.col("label").isNotNull()), "v")
-    distinct = stored(good.groupBy("label", "v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    distinct = good.groupBy("label", "v").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")  # an id may be repeated, a node is not
 
     pivots: dict[int, np.ndarray] = {}
-    for row in distinct.orderBy(F.xxhash64("node")).limit(PIVOTS).collect():
+    for row in distinct.orderBy(F.xxhash64("smallest"), "label").limit(PIVOTS).collect():
         unit = np.array(row["v"]) / np.linalg.norm(row["v"])
         pivots[len(unit)] = np.vstack([pivots.get(len(unit), np.zeros((0, len(unit)))), unit])
     blocks = stored(_blocks(distinct, pivots), "vector-blocks")
@@ -243,9 +244,11 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     found = stored(pairs.groupBy("block", "other_block").applyInArrow(traverse, "u long, v long, n long, link boolean"), "vector-links")
     counts = found.where("not link").groupBy(F.col("u").alias("node")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("link").select("u", "v"))
-    classes = distinct.join(counts, "node", "left").join(groups, "node", "left").where("copies > 1 or n is not null").select(
-        "label", "v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
+    linked = distinct.join(counts, "node", "left").join(groups, "node", "left").where("copies > 1 or n is not null").select(
+        "label", "v", "smallest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")
     )
+    ids = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    classes = linked.join(ids, "component").select("label", "v", "n_links", "component_id")
     return rows.join(classes, ["label", "v"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -16,7 +16,8 @@ each query and run of blocks; Spark merges these per query.
 
 Vectors that are null, all zeros, or hold null or non-finite components take no
 part.  Vectors of different lengths are never compared.  Ties go to the smaller
-id.  A query finds all other vectors if there are fewer than k.
+id.  A query finds all other vectors if there are fewer than k.  A repeated query
+row is asked once; a repeated vector is found as often as it occurs.
 """
 
 from __future__ import annotations
@@ -144,7 +145,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: st
             "score": pa.array(np.concatenate([p[1] for p in parts])),
         })
 
-    asked_blocks = stored(_blocks(asked, QUERY_BLOCK), "query-blocks").toDF("q_width", "q_ids", "q_vectors")
+    asked_blocks = stored(_blocks(asked.distinct(), QUERY_BLOCK), "query-blocks").toDF("q_width", "q_ids", "q_vectors")
     pairs = _blocks(held, VECTOR_BLOCK).crossJoin(asked_blocks)  # of blocks, not of rows
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
