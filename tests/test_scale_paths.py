@@ -100,3 +100,20 @@ def test_exact_percentiles_interpolate_like_percentile_cont(spark):
         assert got[f"p{i}"] == pytest.approx(float(np.percentile(present, p * 100)), abs=1e-9)
     empty = exact_percentiles(df.where("v IS NULL"), "v", ["id"], [0.5]).first()
     assert empty.p0 is None
+
+
+def test_published_reports_rank_no_table_in_one_task(spark, data_dir):
+    for name, column in {"product_performance": "revenue_rank", "customer_analysis": "value_tier"}.items():
+        report = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert column in report.columns and "Window" not in plan and "percentile" not in plan
+
+
+def test_row_order_of_calendar_and_reports(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    days = [r.date_day for r in jobs.dim_date(spark, folder).collect()]
+    months = [(r.year, r.month, r.revenue) for r in jobs.monthly_performance(spark, folder).collect()]
+    customers_by_revenue = [r.revenue for r in jobs.customer_analysis(spark, folder).where("revenue IS NOT NULL").collect()]
+    assert days == sorted(days) and len(days) > 365
+    assert months == sorted(months, reverse=True) and len(set(months)) > 12
+    assert customers_by_revenue == sorted(customers_by_revenue, reverse=True) and len(customers_by_revenue) > 12

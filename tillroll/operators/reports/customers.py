@@ -36,30 +36,32 @@ LOST = "Lost"
 STATUSES = [label for _, label in STATUS_BANDS] + [LOST]
 
 
-def customer_report(
+def customer_figures(
     fact: DataFrame,
     dim_date: DataFrame,
     dim_customer: DataFrame,
     dim_order: DataFrame,
     as_of: dt.date | str | None = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """All 25 columns of the customer report, unordered.  ``as_of`` is "today"
-    for the activity status (the current date when None)."""
+    """All columns of the customer report but quartiles and tier, unordered.
+    ``as_of`` is "today" for the activity status (the current date when None)."""
     return templates.run(
-        "customer_analysis",
+        "customer_figures",
         {"fact": fact, "dim_date": dim_date, "dim_customer": dim_customer, "dim_order": dim_order},
         as_of,
     )
 
 
 def customer_analysis(fact, dim_date, dim_customer, dim_order, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every customer, presented by revenue descending."""
-    return customer_report(fact, dim_date, dim_customer, dim_order, as_of).orderBy(F.desc("revenue"))
+    """Every customer with the value tier, presented by revenue descending."""
+    frames = {"fact": fact, "dim_date": dim_date, "dim_customer": dim_customer, "dim_order": dim_order}
+    quartiles = customer_quartiles(fact, dim_customer)
+    return templates.run("customer_analysis", frames | {"customer_quartiles": quartiles}, as_of).orderBy(F.desc("revenue"))
 
 
 def _part(columns: list[str]):
     def query(fact, dim_date, dim_customer, dim_order, as_of=DEFAULT_AS_OF) -> DataFrame:
-        return customer_report(fact, dim_date, dim_customer, dim_order, as_of).select(*CUSTOMER_KEYS, *columns)
+        return customer_figures(fact, dim_date, dim_customer, dim_order, as_of).select(*CUSTOMER_KEYS, *columns)
 
     return query
 
@@ -68,7 +70,10 @@ customer_rfm = _part(RFM)
 customer_ship_mode = _part(SHIP_MODE)
 customer_lifetime = _part(LIFETIME)
 customer_recency = _part(RECENCY)
-customer_value_tier = _part(VALUE_TIER)
+
+
+def customer_value_tier(fact, dim_date, dim_customer, dim_order, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return customer_analysis(fact, dim_date, dim_customer, dim_order, as_of).select(*CUSTOMER_KEYS, *VALUE_TIER)
 
 
 def revenue_per_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:

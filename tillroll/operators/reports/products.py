@@ -27,23 +27,24 @@ ACTIVITY = ["first_sale", "last_sale", "active_days"]
 DEFAULT_AS_OF = dt.date(2015, 12, 31)
 
 
-def product_report(
+def product_figures(
     fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF
 ) -> DataFrame:
-    """All 23 columns of the product report, unordered.  ``as_of`` is the day
-    the 30-day figures count back from (the current date when None)."""
-    return templates.run("product_performance", {"fact": fact, "dim_date": dim_date, "dim_product": dim_product},
-                         as_of)
+    """All columns of the product report but the ranks, unordered.  ``as_of`` is
+    the day the 30-day figures count back from (the current date when None)."""
+    return templates.run("product_figures", {"fact": fact, "dim_date": dim_date, "dim_product": dim_product}, as_of)
 
 
 def product_performance(fact, dim_date, dim_product, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every product, presented by revenue descending."""
-    return product_report(fact, dim_date, dim_product, as_of).orderBy(F.desc("revenue"))
+    """Every product with its ranks, presented by revenue descending."""
+    frames = {"fact": fact, "dim_date": dim_date, "dim_product": dim_product}
+    ranks = product_ranks(fact, dim_date, dim_product, as_of)
+    return templates.run("product_performance", frames | {"product_ranks": ranks}, as_of).orderBy(F.desc("revenue"))
 
 
 def _part(columns: list[str]):
     def query(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-        return product_report(fact, dim_date, dim_product, as_of).select(*PRODUCT_KEYS, *columns)
+        return product_figures(fact, dim_date, dim_product, as_of).select(*PRODUCT_KEYS, *columns)
 
     return query
 
@@ -59,7 +60,7 @@ def product_ranks(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
     moving every product into one task; ties are broken by the product
     attributes, NULL measures rank last.
     """
-    totals = product_report(fact, dim_date, dim_product, as_of).select(
+    totals = product_figures(fact, dim_date, dim_product, as_of).select(
         *PRODUCT_KEYS, "revenue", "total_profit", "total_quantity"
     )
     tiebreak = [F.col(c).asc_nulls_last() for c in PRODUCT_KEYS]

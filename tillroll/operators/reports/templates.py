@@ -38,9 +38,16 @@ RATIOS = {
 }
 
 
+# Templates that others select from.
+PARTS = ["product_figures", "customer_figures"]
+
+
 @cache
 def template(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
+    for part in PARTS:
+        if f"FROM {{{part}}}" in text:
+            text = text.replace(f"FROM {{{part}}}", f"FROM ({template(part)})").replace(f"{{{part}}}", part)
     for ratio, sql in RATIOS.items():
         text = text.replace(f"{{{ratio}}}", sql)
     return text

@@ -10,7 +10,8 @@ Layers and their tables:
 - bronze: ``order_lines`` and ``sales_targets``, the keyed raw tables;
 - silver: ``clean_sales`` and ``clean_targets``;
 - gold: ``dim_date``, ``dim_customer``, ``dim_product``, ``dim_order`` and
-  ``sales_fact``;
+  ``sales_fact``, and what the reports compare with all products or customers:
+  ``product_ranks`` and ``customer_quartiles``;
 - analytics: views ``monthly_performance``, ``product_performance`` and
   ``customer_analysis``, evaluated on read over the gold tables.
 """
@@ -128,6 +129,8 @@ def build_layers_after_bronze(
     sales_fact = publish_table(
         fact.sales_fact(clean_lines, clean_targets, params.start, params.end), GOLD, "sales_fact"
     )
+    publish_table(products.product_ranks(sales_fact, dim_date, dim_product, params.as_of), GOLD, "product_ranks")
+    publish_table(customers.customer_quartiles(sales_fact, dim_customer), GOLD, "customer_quartiles")
     mart = Mart(raw_lines, raw_targets, clean_lines, clean_targets, dim_date, dim_customer, dim_product, dim_order,
                 sales_fact, params)
     mart.locations = current_locations(spark)
@@ -187,6 +190,8 @@ def publish_report_views(spark: SparkSession, as_of: dt.date | str | None = DEFA
         "dim_customer": qualified(GOLD, "dim_customer"),
         "dim_order": qualified(GOLD, "dim_order"),
         "dim_product": qualified(GOLD, "dim_product"),
+        "product_ranks": qualified(GOLD, "product_ranks"),
+        "customer_quartiles": qualified(GOLD, "customer_quartiles"),
     }
     order_by = {
         "monthly_performance": " ORDER BY year DESC, month DESC, revenue DESC",
