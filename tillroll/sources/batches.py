@@ -1,0 +1,85 @@
+"""Keyed tables to which each batch adds only its own rows.
+
+A batch is written to a new folder.  The catalog entry is a view over the
+folders that shows, for every key, the row of the latest batch that has it, and
+all rows with a NULL key part.  Replacing the view publishes a batch at once:
+readers see all of it or nothing, and what a failed attempt left behind is
+never looked at.  Every ``MERGE_EVERY`` batches the merged rows are written to
+one folder, from which later batches go on, so a read never merges more.
+
+The view's properties hold the folders and where the batches come from, so a
+batch that is repeated after its publication changes nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.catalog import drop_table, ensure_namespace, qualified
+
+MERGE_EVERY = 16
+
+
+def published(spark: SparkSession, layer: str, name: str) -> tuple[str | None, list[str]]:
+    """Source of the table's batches and the folders it reads, oldest first."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return None, []
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(layer, name)}").collect()}
+    held = properties.get("batches.folders")
+    return properties.get("batches.source"), held.split(",") if held else []
+
+
+def new_folder(number: int) -> str:
+    return f"batch-{number:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _number(folder: str) -> int:
+    return int(folder.split("-")[1])
+
+
+def start(spark: SparkSession, layer: str, name: str, source: str, replace: bool) -> None:
+    """Make sure that the table, if there is one, holds batches of ``source``; with ``replace``, else begin anew."""
+    if not spark.catalog.tableExists(f"{layer}.{name}") or published(spark, layer, name)[0] == source:
+        return
+    if not replace:
+        raise ValueError(f"{layer}.{name} was not loaded from {source}; pass replace=True to load it anew")
+    drop_table(spark, layer, name)
+
+
+def _latest(root: str, folders: list[str], key: list[str], columns: list[str]) -> str:
+    """SQL for the latest row of every key over ``folders``, and all rows with a NULL key part."""
+    files = [f"parquet.`{root}/{folder}`" for folder in folders]
+    every = ", ".join(f"`{c}`" for c in columns)
+    if len(files) == 1:
+        return f"SELECT {every} FROM {files[0]}"
+    keys = ", ".join(f"`{c}`" for c in key)
+    values = ", ".join(f"`{c}`" for c in columns if c not in key)
+    whole = " AND ".join(f"`{c}` IS NOT NULL" for c in key)
+    rows = " UNION ALL ".join(f"SELECT {i} AS batch_number, {every} FROM {file}" for i, file in enumerate(files))
+    return f"""WITH batches AS ({rows})
+        SELECT {every} FROM (
+            SELECT {keys}, latest.* FROM (
+                SELECT {keys}, MAX_BY(STRUCT({values}), batch_number) AS latest FROM batches WHERE {whole} GROUP BY {keys}))
+        UNION ALL SELECT {every} FROM batches WHERE NOT ({whole})"""
+
+
+def add_batch(rows: DataFrame, key: list[str], layer: str, name: str, source: str, number: int) -> None:
+    """Add batch ``number`` of ``source``; ``rows`` hold each full key once.  A batch already published is skipped."""
+    spark = rows.sparkSession
+    root = f"{ensure_namespace(spark, layer)}/{name}"
+    _, folders = published(spark, layer, name)
+    if folders and number <= _number(folders[-1]):
+        return
+    folders.append(new_folder(number))
+    rows.write.parquet(f"{root}/{folders[-1]}")
+    if len(folders) > MERGE_EVERY:
+        merged = spark.sql(_latest(root, folders, key, rows.columns))
+        folders = [new_folder(number)]
+        merged.write.parquet(f"{root}/{folders[0]}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(layer, name)} "
+        f"TBLPROPERTIES ('batches.source' = '{source}', 'batches.folders' = '{','.join(folders)}') "
+        f"AS {_latest(root, folders, key, rows.columns)}"
+    )

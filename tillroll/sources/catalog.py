@@ -85,6 +85,7 @@ def publish_table(
     ident = qualified(layer, name)
     previous = table_location(spark, layer, name)
     if previous is None:
+        drop_table(spark, layer, name)  # a view may bear the name
         spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{version}'")
     else:
         if _same_columns(spark.table(ident), df):
@@ -112,8 +113,10 @@ def expire_versions(spark: SparkSession, layer: str, name: str, older_than: floa
 
 
 def drop_table(spark: SparkSession, layer: str, name: str) -> None:
-    """Forget the table; its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(layer, name)}")
+    """Forget the table or view; its files stay."""
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        kind = "VIEW" if spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {qualified(layer, name)}")
 
 
 def read_layer_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
