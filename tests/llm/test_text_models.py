@@ -33,6 +33,18 @@ def test_texts_without_language(spark):
     assert nothing.where("lang_pred = 'und' and rejected").count() == table.count()
 
 
+def test_one_long_text_leaves_the_limits_of_shorter_ones(spark):
+    draw = random.Random(2)
+    words = "the cat and the dog went out with them".split()
+    train = [(i, " ".join(draw.choices(words, k=30)), "en") for i in range(200)] + [(900, "the dog and the cat " * 9000, "en")]
+    model = language_id.fit(spark.createDataFrame(train, "doc_id long, text string, lang string"))
+    unlike = "漢字仮名交じり文の例です"
+    assert model.predict(pa.array([unlike * 3, unlike * 20, "the dog went out"]))[2].tolist() == [True, True, False]
+    usual = {7: [0.5] * 200, 8: [0.6] * 200}
+    for odd in ({9: [0.01]}, {20: [0.01]}):
+        assert language_id.usual_lowest(usual | odd)[[7, 8]] == pytest.approx([0.5, 0.6], abs=0.01)
+
+
 def pair_model(texts):
     """Interpolated Kneser-Ney by plain counting, with the discounts given."""
     tokens = [[*t.lower().split(), None] for t in texts]

@@ -8,7 +8,8 @@ of the centroid with the highest cosine wins.
 
 A text is rejected when it lies further from every centroid than the training
 texts of about its length do: short texts have few n-grams and are always far
-away, so each power of two of the length has its own limit.
+away, so each power of two of the length has its own limit.  Powers with few
+training texts share one with their neighbours.
 
 Document frequencies are counted over all training rows.  Centroids and limits
 are fitted on at most ``SAMPLE_ROWS`` rows of each language, picked by a hash
@@ -33,7 +34,11 @@ CENTROIDS = 4
 SAMPLE_ROWS = 2000
 #: A text is rejected below this share of the lowest usual cosine of its length.
 REJECT_SHARE = 0.25
+#: Texts behind each limit, so that no single text sets it.
+LIMIT_TEXTS = 100
 UNKNOWN = "und"
+#: Text counted at once; the arrays for it take some sixty times as much.
+SLICE_BYTES = 1 << 20
 
 _LETTER = byte_class((ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 _SYMBOL = np.where(_LETTER, LOWER, 0x20).astype(np.uint32)
@@ -76,6 +81,31 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def usual_lowest(cosines: dict[int, list[float]]) -> np.ndarray:
+    """Lowest usual cosine by length class, from the cosines of the sampled texts of each.
+
+    From the longest class down, neighbours are taken together until they hold
+    ``LIMIT_TEXTS``; the shortest texts are topped up with those next in length.
+    Below the shortest sampled class the limit falls with the root of the length,
+    as the cosine of short texts does.
+    """
+    if not cosines:
+        return np.zeros(1)
+    shortest = min(cosines)
+    lowest = np.zeros(max(cosines) + 1)
+    longer: list[float] = []
+    pool: list[float] = []
+    end = len(lowest)
+    for size in range(len(lowest) - 1, shortest - 1, -1):
+        pool = pool + cosines.get(size, [])
+        if len(pool) >= LIMIT_TEXTS or size == shortest:
+            lowest[size:end] = np.quantile(pool if len(pool) >= LIMIT_TEXTS else pool + longer, 0.01)
+            longer, pool, end = pool, [], size
+    lowest[shortest:] = np.minimum.accumulate(lowest[shortest:][::-1])[::-1]  # no limit above that of longer texts
+    lowest[:shortest] = lowest[shortest] * 0.5 ** (np.arange(shortest, 0, -1) / 2)
+    return lowest
+
+
 @dataclass
 class LanguageModel:
     idf: np.ndarray
@@ -111,7 +141,7 @@ def _frequencies(train: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", SLICE_BYTES):
                 seen += (ngram_counts(part.column(0)) > 0).sum(axis=0)
                 rows += part.num_rows
         yield pa.RecordBatch.from_pydict({"bucket": np.arange(-1, BUCKETS), "n": np.concatenate([[rows], seen])})
@@ -141,7 +171,7 @@ def fit(train: DataFrame, key: str = "doc_id", text: str = "text", language: str
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", SLICE_BYTES):
                 counts = np.minimum(ngram_counts(part.column("text")), 65535).astype("<u2")
                 yield pa.RecordBatch.from_pydict(
                     {"language": part.column("language"), "counts": pa.array([c.tobytes() for c in counts], pa.binary())}
@@ -162,10 +192,7 @@ def fit(train: DataFrame, key: str = "doc_id", text: str = "text", language: str
         model.languages += [name] * len(centres)
         for size, cosine in zip(_length_class(counts), (unit @ centres.T).max(axis=1)):
             lowest.setdefault(int(size), []).append(float(cosine))
-    model.lowest = np.zeros(max(lowest, default=0) + 1)
-    for size, cosines in lowest.items():
-        model.lowest[size] = np.quantile(cosines, 0.01)
-    model.lowest = np.minimum.accumulate(model.lowest[::-1])[::-1]  # no limit above that of longer texts
+    model.lowest = usual_lowest(lowest)
     return model
 
 
@@ -178,7 +205,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     @F.arrow_udf("struct<lang_pred string, score double, rejected boolean>")
     def predicted(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.predict(p.column(0)) for p in row_slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t")]
+        parts = [shared.value.predict(p.column(0)) for p in row_slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t", SLICE_BYTES)]
         return pa.StructArray.from_arrays(
             [pa.array([x for p in parts for x in p[0]], pa.string()), *(pa.array(np.concatenate([p[i] for p in parts])) for i in (1, 2))]
             if parts else [pa.array([], t) for t in (pa.string(), pa.float64(), pa.bool_())],
