@@ -91,6 +91,13 @@ def test_borders_have_the_least_padding():
         assert padded(length_buckets.bucket_borders(lengths, counts, buckets)) == best
 
 
+def test_many_different_lengths_leave_short_documents_unpadded(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id < 4000, 8 * (id + 1), 8) AS n")
+    packed = length_buckets.pack(docs, "n", "doc_id")
+    assert packed.where("n = 8").select("padded_length").distinct().collect() == [(8,)]
+    assert packed.select("padded_length").distinct().count() == length_buckets.BUCKETS
+
+
 def test_batches_are_full_and_within_budget(spark, monkeypatch):
     monkeypatch.setattr(length_buckets, "SHARE_ROWS", 50)
     lengths = [None, 0, 5000, *[int(x) for x in np.random.default_rng(4).integers(1, 300, 700)], *[40] * 300]

@@ -5,9 +5,9 @@ programming over the histogram of all lengths finds the bucket borders with the
 least padding in total.  Within a bucket, documents fill batches up to a budget
 of padded tokens.
 
-Only the histogram reaches the driver.  Its size is bounded: lengths are rounded
-up to a step that doubles until few enough different lengths remain, and the
-borders are optimal among multiples of that step.
+Only the histogram reaches the driver.  Lengths are rounded up to multiples of
+eight, of which n different ones need at least 4 n^2 tokens: the histogram grows
+with the square root of the data at most.
 
 Batches are full except for the last one of each bucket.  A bucket may hold a
 third of all documents, so its rows are numbered in shares of bounded size, each
@@ -32,30 +32,50 @@ from tillroll.sources.inputs import read_table
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
-#: Lengths are padded to multiples of this; different lengths that the borders are chosen from, at most.
-STEP, MOST_LENGTHS = 8, 2048
+#: Lengths are padded to multiples of this.
+STEP = 8
 SHARE_ROWS = 20_000
 
 
+def _add_bucket(cost: list[int | None], before: list[int], lengths: list[int]) -> tuple[list[int | None], np.ndarray]:
+    """Least cost of the first j + 1 lengths with one more bucket, and where that bucket starts, for each j.
+
+    A bucket over lengths i to j costs (before[j + 1] - before[i]) * lengths[j].
+    For a given i this is a line in lengths[j], and later lines fall faster, so
+    the lower envelope of the lines is kept and walked along once.
+    """
+    lines: list[int] = []
+    at, costs, starts = 0, [cost[0]], np.zeros(len(lengths), np.int64)
+    for j, length in enumerate(lengths):
+        if (new := cost[j]) is not None:
+            while len(lines) - at > 1:
+                a, b = lines[-2:]
+                if (new - cost[a]) * (before[b] - before[a]) > (cost[b] - cost[a]) * (before[j] - before[a]):
+                    break
+                lines.pop()  # never the lowest
+            lines.append(j)
+        while at + 1 < len(lines) and cost[lines[at + 1]] - cost[lines[at]] <= (before[lines[at + 1]] - before[lines[at]]) * length:
+            at += 1
+        starts[j] = lines[at]
+        costs.append(cost[lines[at]] + (before[j + 1] - before[lines[at]]) * length)
+    return costs, starts
+
+
 def bucket_borders(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKETS) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets with the least total padding.
 
-    ``lengths`` are different and in order; the last is always a border.
+    ``lengths`` are different and in order; the last is always a border.  Time
+    and memory grow with their number times ``buckets``.
     """
     n = len(lengths)
     if not n:
         return []
-    before = np.concatenate([[0], np.cumsum(counts)]).astype(float)
-    cost = np.full(n + 1, np.inf)  # padded tokens of the first i lengths in the buckets so far
-    cost[0] = 0
+    before = [0, *np.cumsum(counts).tolist()]
+    cost: list[int | None] = [0, *[None] * n]  # padded tokens of the first i lengths in the buckets so far
     choices = []
     for _ in range(min(buckets, n)):
-        # a bucket over lengths i to j pads all of them to lengths[j]
-        total = cost[:-1, None] + (before[None, 1:] - before[:-1, None]) * lengths[None, :]
-        total[np.tril_indices(n, -1)] = np.inf
-        choice = total.argmin(axis=0)
+        cost, choice = _add_bucket(cost, before, lengths.tolist())
         choices.append(choice)
-        cost = np.concatenate([[0], total[choice, np.arange(n)]])
     borders, end = [], n
     for choice in reversed(choices):
         if end == 0:
@@ -73,13 +93,8 @@ def pack(docs: DataFrame, length: str, key: str, buckets: int = BUCKETS, budget:
     read several times; store it first if it is costly.
     """
     length_or_0 = F.coalesce(F.col(length), F.lit(0)).cast("long")
-    step = STEP
-    while True:
-        rounded = F.greatest(F.ceil(length_or_0 / step) * step, F.lit(step))
-        histogram = docs.groupBy(rounded.alias("length")).count().orderBy("length").limit(MOST_LENGTHS + 1).collect()
-        if len(histogram) <= MOST_LENGTHS:
-            break
-        step *= 2
+    rounded = F.greatest(F.ceil(length_or_0 / STEP) * STEP, F.lit(STEP))
+    histogram = sorted(docs.groupBy(rounded.alias("length")).count().collect())
     borders = bucket_borders(np.array([r["length"] for r in histogram]), np.array([r["count"] for r in histogram]), buckets)
 
     padded = F.array_min(F.filter(F.array(*[F.lit(b).cast("long") for b in borders]), lambda b: b >= rounded))
