@@ -24,13 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows with the same id count as one document."""
-    found = stored(simhash.near_duplicates(docs), "near-duplicates")
-    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each).select(*docs.columns)
+    """Keep one row of each group, that with the smallest id; rows are told apart even if they share an id or have none."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(rows, key="_row").withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
