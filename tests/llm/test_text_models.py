@@ -140,6 +140,32 @@ def test_model_finds_altered_forms(spark):
     assert personal_data.find(table, None).where("size(added) > 0").count() == 0
 
 
+def test_long_spans_are_found_at_every_position():
+    """The addresses are made up."""
+
+    class Tagger:
+        """Tags what stands around an @ within each window."""
+
+        def spans(self, windows):
+            texts = ["".join(chr(c - 1) for c in w if c) for w in windows.tolist()]
+            return [[("email", *m.span()) for m in re.finditer(r"[a-z.]* ?@ ?[a-z.]*", t)] for t in texts]
+
+    for local, domain in ((20, 20), (40, 36), (60, 60), (64, 180)):
+        datum = f"{'a' * local} @ {'b' * (domain - 4)}.com"
+        for before in range(0, 1000, 7):
+            text = "-" * before + " " + datum + " " + "-" * 900
+            assert personal_data.added_spans([text], [[]], Tagger()) == [[("email", before + 1, before + 1 + len(datum))]]
+
+
+def test_model_learns_from_long_addresses():
+    """The addresses are made up."""
+    for size in (20, 60, 120):
+        text = "write to " + "a" * size + "@example.com today"
+        spans = [s for _, found in personal_data.training_windows(text) for s in found]
+        assert [kind for kind, *_ in spans] == ["email", "email"]
+        assert all(0 <= start < end <= personal_data.WINDOW for _, start, end in spans)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([*url_rules.CRAWL_RULES, ("com", "/", "allow")], "host string, path string, verdict string")
     urls = [

@@ -5,9 +5,10 @@ spans that the patterns find and on altered copies of them (a phone number
 without its plus, other separators in a card number), adds forms that the
 patterns miss.  Spans of the patterns always stay.
 
-The model tags overlapping windows of each text.  A span cut off by a window's
-border is left to the next window, and spans of all windows are reconciled over
-the whole text: none may overlap another or one of the patterns.  An added span
+The model tags overlapping windows of each text.  Where a window's border cuts a
+span off, the model tags again in a wider window that holds the longest possible
+datum around it.  Spans of all windows are reconciled over the whole text: none
+may overlap another or one of the patterns.  An added span
 must still carry the digits or the @ of its kind, so windows without any digit
 or @ are skipped, which changes no result.
 
@@ -30,6 +31,9 @@ from tillroll.sources.inputs import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, OVERLAP = 96, 48
+#: Characters of the longest datum (an e-mail address has 254 at most, here with a blank on each side of its @),
+#: and the wider window, which has room for it on both sides of a cut span.
+LONGEST, WIDE_WINDOW = 256, 704
 #: Rows that the model's training windows are taken from, and training windows, at most.
 TRAINING_ROWS, TRAINING_WINDOWS = 20_000, 3_000
 
@@ -116,14 +120,13 @@ def training_windows(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]
     """Windows of a text with their spans: as it stands, altered, and with the spans cut out."""
     spans = base_spans(text)
     for kind, start, end in spans:
-        if end - start > OVERLAP:
-            continue
-        low = max(0, start - (start * 31) % (WINDOW - OVERLAP))
+        room = max(1, min(WINDOW - OVERLAP, WINDOW - (end - start)))  # a longer span than the window shows its beginning
+        low = max(0, start - (start * 31) % room)
         before, after = text[low:start], text[end : low + WINDOW]
         if any(s < low + WINDOW and e > low and (s, e) != (start, end) for _, s, e in spans):
             continue
         for datum in (text[start:end], _altered(kind, text[start:end])):
-            yield before + datum + after, [(kind, len(before), len(before) + len(datum))]
+            yield before + datum + after, [(kind, len(before), min(len(before) + len(datum), WINDOW))]
         yield before + after, []
     if not spans and text:
         hint = _HINT.search(text)
@@ -161,20 +164,50 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text") -> CharTagger
     return model
 
 
+def _wide_windows(cut: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+    """Text, start and cut spans of windows that hold whatever datum the (text, start, end) in ``cut`` belong to."""
+    held: list[tuple[int, int]] = []
+    text = at = -1
+    for i, start, end in sorted(set(cut), key=lambda c: (c[0], c[2], c[1])):
+        if held and (i != text or start + LONGEST >= at + WIDE_WINDOW):
+            yield text, at, held
+            held = []
+        if not held:
+            text, at = i, max(0, end - LONGEST - OVERLAP)
+        held.append((start, end))
+    if held:
+        yield text, at, held
+
+
 def added_spans(texts: list[str], base: list[list[tuple[str, int, int]]], model: CharTagger) -> list[list[tuple[str, int, int]]]:
     """What the model finds in each text beside the base spans."""
     stride, places, windows = WINDOW - OVERLAP, [], []
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+    cut: list[tuple[int, int, int]] = []
+
+    def whole(i: int, at: int, width: int, start: int, end: int) -> bool:
+        return (start > 0 or at == 0) and (end < width or at + width >= len(texts[i]))
 
     def tag() -> None:
         for (i, at), spans in zip(places, model.spans(np.array(windows))):
             for kind, start, end in spans:
-                whole = (start > 0 or at == 0) and (end < WINDOW or at + WINDOW >= len(texts[i]))
-                if whole and _plausible(kind, texts[i], at + start, at + end):
+                if not whole(i, at, WINDOW, start, end):
+                    cut.append((i, at + start, at + end))
+                elif _plausible(kind, texts[i], at + start, at + end):
                     found[i].append((kind, at + start, at + end))
         places.clear()
         windows.clear()
 
+    def tag_cut() -> None:
+        wide = list(_wide_windows(cut))
+        for few in (wide[n : n + 64] for n in range(0, len(wide), 64)):
+            tagged = model.spans(np.array([symbols(texts[i][at : at + WIDE_WINDOW], WIDE_WINDOW) for i, at, _ in few]))
+            for (i, at, pieces), spans in zip(few, tagged):
+                for kind, start, end in spans:
+                    asked = any(at + start < e and s < at + end for s, e in pieces)
+                    if asked and whole(i, at, WIDE_WINDOW, start, end) and _plausible(kind, texts[i], at + start, at + end):
+                        found[i].append((kind, at + start, at + end))
+
     for i, text in enumerate(texts):
         hint = _HINT.search(text)
         while hint:
@@ -191,6 +224,7 @@ def added_spans(texts: list[str], base: list[list[tuple[str, int, int]]], model:
                     windows.append(symbols(text[last[1] : last[1] + WINDOW], WINDOW))
             hint = _HINT.search(text, (cell + 1) * stride)
     tag()
+    tag_cut()
     kept = []
     for spans, fixed in zip(found, base):
         chosen: list[tuple[str, int, int]] = []
