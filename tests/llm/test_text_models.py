@@ -79,6 +79,34 @@ def test_scores_equal_plain_counting(spark):
         assert total == pytest.approx(1)
 
 
+def test_scores_of_order_three_equal_plain_counting(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("a b c d e f".split(), weights=[9, 5, 4, 3, 2, 1], k=draw.randint(0, 9))) for _ in range(150)]
+    model = kneser_ney.fit(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
+    padded = [[None, None, *t.split(), None] for t in texts]
+    triples = Counter(g for t in padded for g in zip(t, t[1:], t[2:]))
+    pairs = Counter(g[1:] for g in triples)
+    levels = [(triples, model.triple_discounts), (pairs, model.pair_discounts), (Counter(g[1:] for g in pairs), model.word_discounts)]
+
+    def probability(*gram):
+        if not gram:
+            return 1 / (model.words + 1)
+        counts, discounts = levels[3 - len(gram)]
+        following = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not following:
+            return probability(*gram[1:])
+        mass = sum(discounts[min(n, 3)] for n in following)
+        return (counts[gram] - discounts[min(counts[gram], 3)] + mass * probability(*gram[1:])) / sum(following)
+
+    asked = ["", "a b", "zz a b", "a zz b a", "f f f", *texts[:20]]
+    found = model.score(pa.array(asked))["score"]
+    for text, score in zip(asked, found):
+        tokens = [None, None, *text.split(), None]
+        assert score == pytest.approx(sum(log10(probability(*g)) for g in zip(tokens, tokens[1:], tokens[2:])))
+    for context in ((None, None), (None, "a"), ("a", "b"), ("zz", "a")):
+        assert sum(probability(*context, w) for w in [*"abcdef", None, "unseen"]) == pytest.approx(1)
+
+
 def test_held_out_texts_are_likelier_than_by_single_words(spark, data_dir):
     rows = kneser_ney.document_scores(spark, str(data_dir / "sf0.01")).where("held_out").collect()
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)

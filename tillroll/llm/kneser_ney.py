@@ -1,6 +1,6 @@
-"""Language-model scores from interpolated modified Kneser-Ney word pairs.
+"""Language-model scores from interpolated modified Kneser-Ney n-grams of order 2 or 3.
 
-Spark counts words and pairs of neighbouring words over all training texts.
+Spark counts words, pairs and triples of neighbouring words over all training texts.
 Counts lie in sorted arrays of 64-bit hashes and keys, one file per bucket, in a
 folder that all machines mount.  Workers map these files into memory and look up
 whole slices of text at once, so a worker holds only the pages it touches and
@@ -10,13 +10,17 @@ A pair's bucket comes from a hash of its first word.  The pairs of a very
 frequent first word are spread over all buckets by both words, so no bucket
 holds more than its share.
 
-p(w | u) = max(c(u, w) - D, 0) / c(u) + g(u) p(w)
-p(w)     = max(n(w) - D, 0) / n + g / (V + 1)
+A triple lies in the bucket of its last two words.
 
-c counts occurrences, n(w) the different words seen before w; D is one of three
+p(w | t, u) = max(c(t, u, w) - D, 0) / c(t, u) + g(t, u) p(w | u)
+p(w | u)    = max(n(u, w) - D, 0) / n(u) + g(u) p(w)
+p(w)        = max(n(w) - D, 0) / n + g / (V + 1)
+
+c counts occurrences, n the different words seen before a word or pair.  With order
+2 the first line is left out and the second has c in place of n.  D is one of three
 discounts for counts of 1, 2 and more, derived from how many counts are 1 to 4;
 g hands the discounted mass on (Chen and Goodman, 1998).  A text's end is a word
-of its own and precedes its first word.  Null texts count as empty.  With no
+of its own and stands for every word before the first.  Null texts count as empty.  With no
 training text every word has the same probability, 1.
 """
 
@@ -71,6 +75,29 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, rows
 
 
+def _before(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the last and the second last token before each one stand; before a text there are only ENDs."""
+    last = np.arange(-1, rows[-1] - 1) % max(rows[-1], 1)  # the last token of all is an END
+    second = last[last]
+    second[rows[:-1]] = last[rows[:-1]]
+    return last, second
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values starts in columns that are in order."""
+    changed = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changed]))
+
+
+def _compact(counts: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and the sum of the counts of each."""
     order = np.argsort(keys, kind="stable")
@@ -102,14 +129,16 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
 
 
 @dataclass
-class PairModel:
+class NgramModel:
     """Where the count files are, and the few numbers that apply to all of them."""
 
     folder: str
-    bits: int  # there are 2 ** bits buckets of words and of pairs
+    bits: int  # there are 2 ** bits buckets of words, of pairs and of contexts of triples
+    order: int = 2
     first_id: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))  # of each bucket's words
     tokens: int = 0
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    triple_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     kinds: int = 0  # different pairs
     word_mass: float = 0.0  # discounted from all words
@@ -146,7 +175,7 @@ class PairModel:
         """Id (-1: unknown) and count of every token, and what other files say about it."""
         keys, back = np.unique(tokens, return_inverse=True)
         ids, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-        more = [np.zeros((len(keys), 4), np.int64) for _ in fields]
+        more = [np.zeros((len(keys), 5), np.int64) for _ in fields]
         for bucket, asked, at in self._find("words", self._bucket(keys), keys):
             ids[asked] = self.first_id[bucket] + at
             counts[asked] = self.array(f"word_counts-{bucket}")[at]
@@ -160,22 +189,40 @@ class PairModel:
 
     def pairs(self, before: np.ndarray, ids: np.ndarray, before_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Key and bucket of pairs of word ids."""
-        keys = (before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
+        keys = _joined(before, ids)
         common = before_counts > self.tokens >> (self.bits + 2)
-        mixed = np.where(common, keys, before.astype(np.uint64)) * _SPREAD
-        return keys, self._bucket((mixed ^ (mixed >> np.uint64(32))) * _SPREAD)
+        return keys, self.dealt(np.where(common, keys, before.astype(np.uint64)))
+
+    def dealt(self, keys: np.ndarray) -> np.ndarray:
+        """Buckets that spread any keys evenly."""
+        mixed = keys * _SPREAD
+        return self._bucket((mixed ^ (mixed >> np.uint64(32))) * _SPREAD)
+
+    def _contexts(self, keys: np.ndarray) -> np.ndarray:
+        """Occurrences of two words as a context, and how many triples they begin by count."""
+        buckets, stats = self.dealt(keys), np.zeros((len(keys), 4), np.int64)
+        order = np.lexsort((keys, buckets))
+        for bucket, asked, at in self._find("contexts", buckets[order], keys[order]):
+            stats[order[asked]] = self.array(f"context_stats-{bucket}")[at]
+        return stats
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Token and known-token counts, and both log10 probabilities, of every text."""
         tokens, rows = token_hashes(texts)
         ids, counts, stats = self.look_up(tokens, ("stats",))
-        before = np.concatenate([[len(ids) - 1], np.arange(len(ids) - 1)])  # the last token is an END
+        before, second = _before(rows)
         known = (ids >= 0) & (ids[before] >= 0)
         keys, buckets = self.pairs(ids[before][known], ids[known], counts[before][known])
         order = np.lexsort((keys, buckets))
-        found = np.zeros(len(keys), np.int64)
+        found, thrice = np.zeros(len(keys), np.int64), np.zeros(len(ids), np.int64)
+        places, earlier = np.flatnonzero(known), ids[second][known]
         for bucket, asked, at in self._find("pairs", buckets[order], keys[order]):
             found[order[asked]] = self.array(f"pair_counts-{bucket}")[at]
+            if self.order == 3 and len(at):
+                held, wanted = self.array(f"triples-{bucket}"), _joined(at, earlier[order[asked]])
+                spot = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+                hit = held[spot] == wanted
+                thrice[places[order[asked[hit]]]] = self.array(f"triple_counts-{bucket}")[spot[hit]]
         joint = np.zeros(len(ids), np.int64)
         joint[known] = found
 
@@ -183,16 +230,24 @@ class PairModel:
         uniform = 1 / (self.words + 1)
         word = (preceded - self.word_discounts[np.minimum(preceded, 3)]) / total
         word += (self.word_mass / total if self.kinds else 1.0) * uniform
-        context = counts[before]
+        context = stats[before, 4]
         mass = stats[before, :3] @ self.pair_discounts[1:]
         seen = np.maximum(context, 1)
         pair = np.where(context > 0, (joint - self.pair_discounts[np.minimum(joint, 3)] + mass * word) / seen, word)
+        likely = pair
+        if self.order == 3:
+            both = (ids[before] >= 0) & (ids[second] >= 0)
+            contexts = np.zeros((len(ids), 4), np.int64)
+            contexts[both] = self._contexts(_joined(ids[second][both], ids[before][both]))
+            mass = contexts[:, 1:] @ self.triple_discounts[1:]
+            triple = (thrice - self.triple_discounts[np.minimum(thrice, 3)] + mass * pair) / np.maximum(contexts[:, 0], 1)
+            likely = np.where(contexts[:, 0] > 0, triple, pair)
         base = np.log10((counts + 1) / (self.tokens + self.words + 1))
         return {
             "n_tokens": np.diff(rows),
             "n_known": np.add.reduceat((counts > 0).astype(np.int64), rows[:-1]),
             "base_score": np.add.reduceat(base, rows[:-1]),
-            "score": np.add.reduceat(np.log10(pair), rows[:-1]),
+            "score": np.add.reduceat(np.log10(likely), rows[:-1]),
         }
 
 
@@ -211,12 +266,14 @@ def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def fit(train: DataFrame, text: str = "text", folder: str | None = None) -> PairModel:
+def fit(train: DataFrame, text: str = "text", folder: str | None = None, order: int = 2) -> NgramModel:
     """Count all texts of ``train``; the files go to ``folder`` or the session's checkpoint folder."""
+    if order not in (2, 3):
+        raise ValueError("the order must be 2 or 3")
     texts = train.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(5, (size // (6 * TOKENS_PER_BUCKET)).bit_length())
-    model = PairModel(mounted_folder(train.sparkSession, "word-pairs", folder), bits)
+    bits = max(5, (size * (order - 1) // (6 * TOKENS_PER_BUCKET)).bit_length())
+    model = NgramModel(mounted_folder(train.sparkSession, "word-counts", folder), bits, order)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,36 +299,69 @@ def fit(train: DataFrame, text: str = "text", folder: str | None = None) -> Pair
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, "text", SLICE_BYTES):
-                ids, counts = model.look_up(token_hashes(part.column(0))[0])
-                before = np.concatenate([[len(ids) - 1], np.arange(len(ids) - 1)])
+                tokens, rows = token_hashes(part.column(0))
+                ids, counts = model.look_up(tokens)
+                before, second = _before(rows)
                 keys, buckets = model.pairs(ids[before], ids, counts[before])
-                order = np.lexsort((keys, buckets))
-                keys, buckets = keys[order], buckets[order]
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-                times = np.diff(np.concatenate([first, [len(keys)]])).astype(np.uint32)
-                yield pa.RecordBatch.from_pylist(_packed(buckets[first], keys[first], times), _PACKED)
+                earlier = ids[second] if order == 3 else np.zeros_like(ids)
+                by = np.lexsort((earlier, keys, buckets))
+                keys, buckets, earlier = keys[by], buckets[by], earlier[by]
+                first = _runs(keys, earlier)
+                times = np.diff(np.concatenate([first, [len(keys)]]))
+                found = np.stack([earlier[first], times], axis=1).astype(np.uint32)
+                yield pa.RecordBatch.from_pylist(_packed(buckets[first], keys[first], found), _PACKED)
+
+    def keep_triples(bucket: int, keys: np.ndarray, earlier: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[dict]]:
+        """Store a bucket's triples; return its pairs, how many words precede each, and what to pass on of the contexts."""
+        by = np.lexsort((earlier, keys))
+        keys, earlier, counts = keys[by], earlier[by], counts[by]
+        first = _runs(keys, earlier)
+        keys, earlier, counts = keys[first], earlier[first], np.add.reduceat(counts, first)
+        begins = _runs(keys)
+        preceded = np.diff(np.concatenate([begins, [len(keys)]]))
+        _save(model.folder, f"triples-{bucket}", _joined(np.repeat(np.arange(len(begins)), preceded), earlier))
+        _save(model.folder, f"triple_counts-{bucket}", _compact(counts))
+        contexts, owner = np.unique(_joined(earlier, keys >> np.uint64(32)), return_inverse=True)
+        stats = np.bincount(4 * owner + np.minimum(counts, 3), minlength=4 * len(contexts)).reshape(-1, 4)
+        stats[:, 0] = np.bincount(owner, weights=counts)
+        dealt = model.dealt(contexts)
+        by = np.argsort(dealt, kind="stable")
+        rows = _packed(dealt[by] + (1 << bits), contexts[by], stats[by])
+        return keys[begins], preceded, [*rows, {"bucket": -2, "c0": _counts_of(counts).tobytes(), "c1": b""}]
 
     def keep_pairs(table: pa.Table) -> pa.Table:
-        """Store a bucket's pairs; pass on, for each word, how many pairs it begins (by count) and ends."""
+        """Store a bucket's pairs; pass on, for each word, how many pairs it begins (by count) and ends, and their sum."""
         bucket = table.column("bucket")[0].as_py()
-        keys, counts = _totals(_column(table, "c0", np.uint64), _column(table, "c1", np.uint32).astype(np.int64))
+        keys, (earlier, counts) = _column(table, "c0", np.uint64), _column(table, "c1", np.uint32).reshape(-1, 2).T
+        contexts: list[dict] = []
+        if order == 3:
+            keys, counts, contexts = keep_triples(bucket, keys, earlier, counts.astype(np.int64))
+        else:
+            keys, counts = _totals(keys, counts.astype(np.int64))
         _save(model.folder, f"pairs-{bucket}", keys)
-        _save(model.folder, f"pair_counts-{bucket}", counts.astype(np.uint32) if counts.max() < 1 << 32 else counts)
-        begun = (keys >> np.uint64(32)).astype(np.int64) * 4 + np.minimum(counts, 3) - 1
-        ended = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64) * 4 + 3
-        cells, n = np.unique(np.concatenate([begun, ended]), return_counts=True)
-        owner = np.searchsorted(model.first_id, cells // 4, side="right") - 1
-        rows = _packed(owner, cells, n.astype(np.uint32))
-        return pa.Table.from_pylist([*rows, {"bucket": -1, "c0": _counts_of(counts).tobytes(), "c1": b""}], _PACKED)
+        _save(model.folder, f"pair_counts-{bucket}", _compact(counts))
+        begun, ended = 5 * (keys >> np.uint64(32)).astype(np.int64), 5 * (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        one = np.ones_like(counts)
+        cells, n = _totals(np.concatenate([begun + np.minimum(counts, 3) - 1, ended + 3, begun + 4]), np.concatenate([one, one, counts]))
+        owner = np.searchsorted(model.first_id, cells // 5, side="right") - 1
+        rows = _packed(owner, cells, n)
+        return pa.Table.from_pylist([*contexts, *rows, {"bucket": -1, "c0": _counts_of(counts).tobytes(), "c1": b""}], _PACKED)
 
     def keep_stats(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
         if bucket < 0:
             tallies = _column(table, "c0", np.int64).reshape(-1, 4).sum(axis=0)
             return pa.table({"bucket": [bucket], "n": [tallies.tolist()]})
-        stats = np.zeros((sizes[bucket], 4), np.int64)
-        np.add.at(stats.reshape(-1), _column(table, "c0", np.int64) - 4 * model.first_id[bucket], _column(table, "c1", np.uint32))
-        _save(model.folder, f"stats-{bucket}", stats.astype(np.uint32) if stats.max() < 1 << 32 else stats)
+        if bucket >= 1 << bits:
+            keys, found = _column(table, "c0", np.uint64), _column(table, "c1", np.int64).reshape(-1, 4)
+            by = np.argsort(keys)
+            first = _runs(keys[by])
+            _save(model.folder, f"contexts-{bucket - (1 << bits)}", keys[by][first])
+            _save(model.folder, f"context_stats-{bucket - (1 << bits)}", _compact(np.add.reduceat(found[by], first)))
+            return pa.table({"bucket": [bucket], "n": [[0] * 6]})
+        stats = np.zeros((sizes[bucket], 5), np.int64)
+        np.add.at(stats.reshape(-1), _column(table, "c0", np.int64) - 5 * model.first_id[bucket], _column(table, "c1", np.int64))
+        _save(model.folder, f"stats-{bucket}", _compact(stats))
         preceded = stats[:, 3]
         return pa.table({"bucket": [bucket], "n": [[*_counts_of(preceded).tolist(), int((preceded > 2).sum()), int(preceded.sum())]]})
 
@@ -279,14 +369,16 @@ def fit(train: DataFrame, text: str = "text", folder: str | None = None) -> Pair
     tallies = counted.groupBy("bucket").applyInArrow(keep_stats, "bucket long, n array<long>").collect()  # one row per bucket
     if tallies:
         words_n = np.sum([r["n"] for r in tallies if r["bucket"] >= 0], axis=0)
-        model.pair_discounts = _discounts(np.array(next(r["n"] for r in tallies if r["bucket"] < 0)))
+        model.pair_discounts = _discounts(np.array(next(r["n"] for r in tallies if r["bucket"] == -1)))
+        if order == 3:
+            model.triple_discounts = _discounts(np.array(next(r["n"] for r in tallies if r["bucket"] == -2)))
         model.word_discounts = _discounts(words_n[:4])
         model.word_mass = float(model.word_discounts[1:] @ words_n[[0, 1, 4]])
         model.kinds = int(words_n[5])
     return model
 
 
-def score(docs: DataFrame, model: PairModel, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities) to every row.
 
     The perplexity of a row is 10 ** (-score / n_tokens).
@@ -309,7 +401,7 @@ def score(docs: DataFrame, model: PairModel, text: str = "text") -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 7))
-    model = fit(docs.where(~F.col("held_out")))
+    model = fit(docs.where(~F.col("held_out")), order=3)
     scored = score(docs.select("doc_id", "held_out", "text"), model)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
