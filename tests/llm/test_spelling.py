@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from tillroll.llm import spelling
 
 
@@ -35,8 +37,8 @@ def made_up_texts():
     draw = random.Random(3)
     words = ["".join(draw.choice("aeiountrséÉ÷") for _ in range(draw.randint(6, 11))) for _ in range(60)]
     texts = [None, "", "123 !", "a" * 5000 + " " + "a" * 4999 + " " + "a" * 5000 + "\n" + "a" * 4999]
-    texts += [c * n for c in ("ab", "abé", "x") for n in (13, 14, 20, 21, 39, 40, 41, 42, 43) for _ in range(2)]
-    texts += ["ab" * 20 + "c", "ab" * 20 + "c", "c" + "ab" * 20, "c" + "ab" * 20]
+    texts += [c * n for c in ("ab", "abé", "x") for n in (13, 14, 19, 20, 21, 22, 23, 40) for _ in range(2)]
+    texts += ["ab" * 10 + "c", "ab" * 10 + "c", "c" + "ab" * 10, "c" + "ab" * 10]
     for word in words:
         other, count = word, 2000
         while count > 1:  # a chain of forms
@@ -57,8 +59,10 @@ def test_variants_equal_all_pairs(spark):
     assert spelling.variants(table.limit(0)).count() == 0
 
 
-def test_neighbourhood_is_full(spark):
-    row = spark.range(1).select(spelling.neighbourhood(spelling.F.lit("abca"), 3).alias("x")).first()
-    letters, word = "abc", "abca"
-    full = {word[:i] + word[i + 1 :] for i in range(4)} | {word[:i] + s + word[i + k :] for s in letters for i in range(5) for k in (0, 1)}
-    assert set(row["x"]) == full and len(row["x"]) == len(full)
+def test_neighbourhood_is_full():
+    letters, words = "012", ["0120", "0", "2221100", "1111111111"]
+    places, found = spelling.neighbourhood(np.array([int("1" + w, 3) for w in words]), 3)
+    for i, word in enumerate(words):
+        full = {word} | {word[:i] + word[i + 1 :] for i in range(len(word))}
+        full |= {word[:i] + s + word[i + k :] for s in letters for i in range(len(word) + 1) for k in (0, 1)}
+        assert sorted(found[places == i].tolist()) == sorted(int("1" + w, 3) for w in full)

@@ -5,7 +5,9 @@ word has a reduced word.  If two words differ by one inserted, deleted or
 replaced letter, their reduced words are equal or differ by one such edit as
 well.  The full one-edit neighbourhood of a reduced word over so few symbols is
 short; it is generated for every word and joined with the reduced vocabulary.
-The pairs that meet are then verified on the original words.  Nothing is missed.
+Two words could meet from both sides, so a neighbour is looked up from the
+smaller reduced word only.  The pairs that meet are then verified on the
+original words.  Nothing is missed.
 Letter runs too long for a neighbourhood are found by the half that an edit leaves alone.
 
 The number of symbols follows the size of the vocabulary, which keeps the words
@@ -23,6 +25,7 @@ from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +41,9 @@ FORM_RATIO = 10
 #: Letters of a word: A to Z in lower case, and U+00C0 to U+00FF as they are.
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
 #: Longest word whose neighbourhood is generated; it grows with the square of the length.
-LONG_WORD = 40
+LONG_WORD = 20
+#: Most symbols with which the reduced form of such a word still fits a long.
+MOST_SYMBOLS = 7
 #: Distinct spellings that a task counts before it hands its counts on.
 COUNTED_WORDS = 200_000
 
@@ -66,25 +71,41 @@ def word_counts(docs: DataFrame, text: str = "text", min_letters: int = MIN_LETT
 
 def symbols_for(words: int) -> int:
     """Symbols of the reduced alphabet for a vocabulary: enough that reduced words of ten letters outnumber it."""
-    return max(3, math.ceil(words ** (1 / 10)))
+    return min(max(3, math.ceil(words ** (1 / 10))), MOST_SYMBOLS)
 
 
 def reduced(word: Column, symbols: int) -> Column:
-    """The word with every letter replaced by its symbol, a digit or letter."""
-    return F.translate(word, LETTERS, "".join(LETTERS[crc32(letter.encode()) % symbols] for letter in LETTERS))
+    """The word with every letter replaced by its symbol, as a number with one digit a letter after a leading 1."""
+    digits = "".join(str(crc32(letter.encode()) % symbols) for letter in LETTERS)
+    return F.conv(F.concat(F.lit("1"), F.translate(word, LETTERS, digits)), symbols, 10).cast("long")
 
 
-def neighbourhood(word: Column, symbols: int) -> Column:
-    """Array of all different words over the symbols that are at most one edit away from a reduced word."""
-    alphabet = F.array(*[F.lit(s) for s in LETTERS[:symbols]])
-    one, length = F.lit(1), F.length(word)
+def neighbourhood(words: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """All different words at most one edit away from each of the reduced ``words``.
 
-    def cut(end: int):  # put each symbol in after i letters, in place of the next ones
-        return lambda i: F.transform(alphabet, lambda s: F.concat(F.substring(word, one, i), s, F.substring(word, i + end, length)))
-
-    gaps, places = F.sequence(F.lit(0), length), F.sequence(F.lit(0), length - 1)
-    deleted = F.transform(places, lambda i: F.concat(F.substring(word, one, i), F.substring(word, i + 2, length)))
-    return F.array_distinct(F.concat(deleted, F.flatten(F.transform(gaps, cut(1))), F.flatten(F.transform(places, cut(2)))))
+    Returns the place in ``words`` and the neighbour, the word itself included.
+    """
+    places, found = [np.arange(len(words))], [words]
+
+    def keep(chosen: np.ndarray, edited: np.ndarray) -> None:
+        places.append(np.flatnonzero(chosen))
+        found.append(edited[chosen])
+
+    unit = 1  # of the digit in question
+    inside = words >= symbols  # has that digit after the leading 1
+    while inside.any():
+        after, here, before = words % unit, words // unit % symbols, words // unit // symbols
+        last = (unit == 1) | (words // max(unit // symbols, 1) % symbols != here)
+        keep(inside & last, before * unit + after)  # of equal letters in a row, only the last is deleted
+        for symbol in range(symbols):
+            keep(inside & (here != symbol), (before * symbols + symbol) * unit + after)
+            keep(inside & (here != symbol), ((before * symbols + here) * symbols + symbol) * unit + after)
+        unit *= symbols
+        ended, inside = inside, words // unit >= symbols
+        for symbol in range(symbols):  # in front of the whole word
+            front = ended & ~inside
+            keep(front, (symbols + symbol) * unit + words % unit)
+    return np.concatenate(places), np.concatenate(found)
 
 
 def _halves(word: Column) -> Column:
@@ -102,15 +123,33 @@ def _halves(word: Column) -> Column:
 
 def near_words(words: DataFrame, symbols: int) -> DataFrame:
     """(word, n, near, near_n): every word of ``words`` (word, n) with every other that is exactly one edit away."""
-    length, short = F.length("word"), reduced(F.col("word"), symbols)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 4096):
+                rows = batch.slice(i, 4096)
+                own = rows.column("own").to_numpy()
+                places, keys = neighbourhood(own, symbols)
+                larger = keys >= own[places]
+                places, keys = places[larger], keys[larger]
+                asked = [rows.column(name).take(pa.array(places)) for name in ("word", "n")]
+                yield pa.RecordBatch.from_arrays([*asked, pa.array(keys), pa.array(keys == own[places])], ["word", "n", "key", "same"])
+
+    length, own = F.length("word"), reduced(F.col("word"), symbols)
     near = [F.col("word").alias("near"), F.col("n").alias("near_n")]
     verified = F.levenshtein("word", "near", 1) == 1
 
-    asked = words.where(length <= LONG_WORD).select("word", "n", F.explode(neighbourhood(short, symbols)).alias("key"))
-    found = asked.join(words.where(length <= LONG_WORD + 1).select(*near, short.alias("key")), "key").where(verified).drop("key")
-    asked = words.where(length > LONG_WORD).select("word", "n", F.explode(_halves(F.col("word"))).alias("key"))
-    long = asked.join(words.where(length >= LONG_WORD).select(*near, F.explode(_halves(F.col("word"))).alias("key")), "key")
-    return found.unionByName(long.where(verified).drop("key").distinct())
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short = words.where(length <= LONG_WORD).select("word", "n", own.alias("own"))
+    asked = short.repartition(parts, "word").mapInArrow(look_up, "word string, n long, key long, same boolean")
+    pairs = asked.join(short.select(*near, F.col("own").alias("key")), "key").where(verified & (~F.col("same") | (F.col("word") < F.col("near"))))
+
+    ends = F.explode(_halves(F.col("word"))).alias("key")
+    asked = words.where(length > LONG_WORD).select("word", "n", ends)
+    long = asked.join(words.where(length >= LONG_WORD).select(*near, ends), "key")
+    once = (F.length("near") == LONG_WORD) | (F.col("word") < F.col("near"))
+    pairs = pairs.select("word", "n", "near", "near_n").unionByName(long.where(verified & once).drop("key").distinct())
+    return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
