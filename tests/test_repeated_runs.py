@@ -9,7 +9,7 @@ from tillroll import jobs
 from tillroll.functions.expressions import exact_decimal_ratio
 from tillroll.operators.reports import customers, templates
 from tillroll.sources.catalog import BRONZE, expire_versions, publish_table
-from tillroll.sources import batches
+from tillroll.sources import keyed_tables
 from tillroll.streaming import file_load
 
 TARGETS = "category,target_date,segment,target\nPhones,2014-01-0{day},Consumer,{amount}\n,2014-01-0{day},Consumer,5.00\n"
@@ -36,31 +36,31 @@ def test_streams_take_each_folder_once(spark, tmp_path):
     assert [r["target_date"] for r in load(second, "b", replace=True).where("category IS NOT NULL").collect()] == [dt.date(2014, 1, 3)]
 
 
-def test_a_batch_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
-    def add(number, rows):
-        batches.add_batch(spark.createDataFrame(rows, "k string, v int"), ["k"], BRONZE, "batched", "here", number)
-        return sorted((r.k or "", r.v) for r in spark.table(f"{BRONZE}.batched").collect())
-
-    def sizes():
-        root = spark.catalog.getDatabase(BRONZE).locationUri
-        return [spark.read.parquet(f"{root}/batched/{f}").count() for f in batches.published(spark, BRONZE, "batched")[1]]
-
-    monkeypatch.setattr(batches, "MERGE_EVERY", 3)
-    assert add(0, [("a", 1), ("b", 1), (None, 1), ("c", 1)]) == [("", 1), ("a", 1), ("b", 1), ("c", 1)]
-    opened = spark.table(f"{BRONZE}.batched")
-    assert add(1, [("b", 2), (None, 1)]) == [("", 1), ("", 1), ("a", 1), ("b", 2), ("c", 1)]
-    assert add(1, [("b", 9), (None, 9)]) == [("", 1), ("", 1), ("a", 1), ("b", 2), ("c", 1)]  # repeated
-    assert add(2, []) == [("", 1), ("", 1), ("a", 1), ("b", 2), ("c", 1)]
-    assert sizes() == [4, 2, 0]
-    merged = [("", 1), ("", 1), ("a", 3), ("b", 2), ("c", 1)]
-    assert add(3, [("a", 3)]) == merged and sizes() == [5]
-    assert add(4, [("a", None)])[2] == ("a", None) and sizes() == [5, 1]
-    assert opened.count() == 4
-    publish_table(spark.range(2), BRONZE, "batched")  # a plain table may take the name
-    with pytest.raises(ValueError, match="replace"):
-        batches.start(spark, BRONZE, "batched", "here", replace=False)
-    batches.start(spark, BRONZE, "batched", "here", replace=True)
-    assert add(0, [("a", 1)]) == [("a", 1)]
+def test_an_upsert_rewrites_only_its_buckets(spark):
+    schema = "k string, v int, source_file string, file_row_number long"
+    place = iter(range(1000))
+
+    def rows(*pairs):
+        return spark.createDataFrame([(k, v, "f", next(place)) for k, v in pairs], schema)
+
+    def held():
+        return sorted((r.k or "", r.v) for r in keyed_tables.read(spark, BRONZE, "bucketed").collect())
+
+    def files():
+        return {tuple(r) for r in spark.table(f"{BRONZE}.bucketed").select("key_bucket", "_metadata.file_path").distinct().collect()}
+
+    keyed_tables.create(rows(*[(f"k{i}", i) for i in range(200)], (None, 1), (None, 1)), ["k"], BRONZE, "bucketed")
+    before = files()
+    batch = rows(("k3", -3), ("new", 5), (None, 1))
+    change = keyed_tables.upsert(batch, ["k"], BRONZE, "bucketed")
+    assert [(r.k, r.v) for r in change.replaced.collect()] == [("k3", 3)]
+    change.write()
+    expected = sorted([(f"k{i}", -3 if i == 3 else i) for i in range(200)] + [("", 1)] * 3 + [("new", 5)])
+    assert held() == expected and len({bucket for bucket, _ in before - files()}) <= 3 < len(before)
+    keyed_tables.upsert(batch, ["k"], BRONZE, "bucketed").write()  # repeated after a failure
+    assert held() == expected
+    keyed_tables.upsert(rows(), ["k"], BRONZE, "bucketed").write()
+    assert held() == expected
 
 
 def test_a_new_delivery_is_seen(spark, data_dir, tmp_path):

@@ -234,9 +234,8 @@ FINAL_SELECTS = {
             CASE WHEN quantity > 0 THEN {_hundredths("CAST(sales * 100 AS HUGEINT) * 100", "CAST(quantity * 100 AS HUGEINT)", 15)}
                  ELSE CAST(0 AS DECIMAL(15,2)) END AS unit_price,
             CAST(sales - profit AS DECIMAL(15,2)) AS cost,
-            CASE WHEN sales <= 0 THEN CAST(0 AS DECIMAL(15,2))
-                 WHEN sales > 0 THEN {_hundredths("CAST(profit * 100 AS HUGEINT) * 10000", "CAST(sales * 100 AS HUGEINT)", 15)}
-            END AS margin_pct,
+            CASE WHEN sales > 0 THEN {_hundredths("CAST(profit * 100 AS HUGEINT) * 10000", "CAST(sales * 100 AS HUGEINT)", 15)}
+                 ELSE CAST(0 AS DECIMAL(15,2)) END AS margin_pct,
             CASE WHEN discount > 0 AND discount <> 1
                  THEN {_hundredths("CAST(sales * 100 AS HUGEINT) * 10000", "10000 - CAST(discount * 10000 AS HUGEINT)", 15)}
                  WHEN discount > 0 THEN NULL

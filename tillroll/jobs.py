@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 from tillroll.operators import audit, calendar, clean, dimensions, fact, history, load, quality
 from tillroll.operators.reports import customers, monthly, products, sales
 from tillroll.plans import mart as mart_plan
+from tillroll.plans import refresh as refresh_plan
 from tillroll.plans.mart import BuildParams, Mart
-from tillroll.sources import inputs
+from tillroll.schemas import LINE_KEY, TARGET_KEY
+from tillroll.sources import inputs, keyed_tables
 from tillroll.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, SNAPSHOTS, publish_table
 
 # The moment an earlier load took place, for the incremental-load jobs: rows
 # delivered before it are already in the table, later rows form the new batch.
 FIRST_LOAD_CUTOFF = dt.datetime(2014, 1, 1)
 
+# Deliveries from then on are taken in by a refresh of the built mart.
+LATE_DELIVERIES = dt.datetime(2015, 6, 1)
+
 _BUILDS: dict[tuple[int, str, BuildParams], tuple[tuple, Mart]] = {}
 
 
@@ -82,18 +87,25 @@ def high_water_filter(spark: SparkSession, folder: str, cutoff: dt.datetime = FI
     return load.high_water_filter(delivered, loaded, "delivered_at")
 
 
+def _upserted(delivered: DataFrame, cutoff: dt.datetime, latest, key: list[str], name: str) -> DataFrame:
+    """Load the rows delivered before ``cutoff``, then merge the later ones into the buckets that they touch."""
+    first, batch = _split_at(delivered, cutoff)
+    keyed_tables.create(latest(first), key, BRONZE, name)
+    keyed_tables.upsert(latest(batch), key, BRONZE, name).write()
+    return keyed_tables.read(delivered.sparkSession, BRONZE, name)
+
+
 def upsert_sales(spark: SparkSession, folder: str, cutoff: dt.datetime = FIRST_LOAD_CUTOFF) -> DataFrame:
-    """Load the rows delivered before ``cutoff``, then upsert the later ones;
-    the merged table replaces the first only after it is fully written."""
-    first, batch = _split_at(inputs.order_lines(spark, folder), cutoff)
-    table = publish_table(load.load_order_lines(first), BRONZE, "order_lines_incremental")
-    return publish_table(load.upsert_order_lines(table, batch), BRONZE, "order_lines_incremental")
+    return _upserted(inputs.order_lines(spark, folder), cutoff, load.load_order_lines, LINE_KEY, "order_lines_incremental")
 
 
 def upsert_targets(spark: SparkSession, folder: str, cutoff: dt.datetime = FIRST_LOAD_CUTOFF) -> DataFrame:
-    first, batch = _split_at(inputs.sales_targets(spark, folder), cutoff)
-    table = publish_table(load.load_sales_targets(first), BRONZE, "sales_targets_incremental")
-    return publish_table(load.upsert_sales_targets(table, batch), BRONZE, "sales_targets_incremental")
+    return _upserted(inputs.sales_targets(spark, folder), cutoff, load.load_sales_targets, TARGET_KEY, "sales_targets_incremental")
+
+
+def refresh_changed_months(spark: SparkSession, folder: str, since: dt.datetime = LATE_DELIVERIES) -> DataFrame:
+    """Build the mart from earlier deliveries, refresh it with the later ones, and tell which months were rewritten."""
+    return refresh_plan.refreshed_months(spark, inputs.order_lines(spark, folder), inputs.sales_targets(spark, folder), since)
 
 
 def table_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,9 +82,9 @@ def cost() -> Column:
 
 
 def margin_pct() -> Column:
-    """0.00 when sales <= 0, else 100 * profit / sales to 2 places; NULL operands give NULL."""
-    return F.when(F.col("sales") <= 0, F.lit(0).cast("decimal(15,2)")).otherwise(
-        decimal_ratio(F.col("profit"), F.col("sales"), scale_by=100)
+    """100 * profit / sales to 2 places when sales > 0 (NULL for a NULL profit), else 0.00, also for a NULL sales."""
+    return F.when(F.col("sales") > 0, decimal_ratio(F.col("profit"), F.col("sales"), scale_by=100)).otherwise(
+        F.lit(0).cast("decimal(15,2)")
     )
 
 

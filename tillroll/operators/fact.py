@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import as_date, build_time, decimal_ratio
+from tillroll.functions.expressions import as_date, build_time, decimal_ratio, exact_decimal_ratio
 from tillroll.operators.calendar import DEFAULT_END, DEFAULT_START
 from tillroll.operators.clean import discount_amount, has_discount
 
@@ -232,11 +232,8 @@ def target_coverage(
         F.sum("sales").cast("decimal(25,2)").alias("revenue"),
         F.coalesce(F.sum(F.when(covered, F.col("sales"))), F.lit(0)).cast("decimal(25,2)").alias("covered_revenue"),
     )
-    hundred = F.lit(100).cast("decimal(3,0)")
     return totals.select(
         "*",
-        F.round(F.try_divide(F.col("covered_lines").cast("decimal(20,0)") * hundred, F.col("lines")), 2)
-        .cast("decimal(5,2)").alias("line_coverage_pct"),
-        F.round(F.try_divide(F.col("covered_revenue") * hundred, F.col("revenue")), 2)
-        .cast("decimal(5,2)").alias("revenue_coverage_pct"),
+        exact_decimal_ratio(F.col("covered_lines"), F.col("lines"), times=100).cast("decimal(20,2)").alias("line_coverage_pct"),
+        exact_decimal_ratio(F.col("covered_revenue"), F.col("revenue"), times=100).cast("decimal(20,2)").alias("revenue_coverage_pct"),
     )

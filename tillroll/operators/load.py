@@ -64,7 +64,8 @@ def check_text_lengths(df: DataFrame, lengths: dict[str, int]) -> DataFrame:
     return df.select(*cols)
 
 
-def _all_present(cols: list[str]) -> Column:
+def has_key(cols: list[str]) -> Column:
+    """True where no part of the key is NULL."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
@@ -74,7 +75,7 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     Ties on ``order`` only happen between identical copies of a file row, so
     the result is deterministic.
     """
-    present = _all_present(key)
+    present = has_key(key)
     payload = [c for c in df.columns if c not in key]
     latest = (
         df.where(present)
@@ -139,7 +140,7 @@ def upsert(
     checked = check_text_lengths(batch, lengths or {})
     latest = latest_per_key(checked, key, DELIVERY_ORDER)
     incoming = latest.withColumn("loaded_at", build_time(run_ts)).select(*table.columns)
-    keys = incoming.where(_all_present(key)).select(*key)
+    keys = incoming.where(has_key(key)).select(*key)
     kept = table.join(keys, on=key, how="left_anti")
     return kept.unionByName(incoming)
 

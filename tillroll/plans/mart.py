@@ -40,7 +40,6 @@ from tillroll.sources.catalog import (
     read_layer_table,
     table_location,
 )
-from tillroll.streaming import file_load
 
 DEFAULT_AS_OF = dt.date(2015, 12, 31)
 
@@ -148,23 +147,6 @@ def build_mart(
     return mart
 
 
-def refresh_from_files(
-    spark: SparkSession, lines: str, targets: str, checkpoints: str, params: BuildParams = BuildParams(), replace: bool = False
-) -> Mart:
-    """Take in the CSV files that arrived since the last call, then bring every layer up to date.
-
-    ``lines`` and ``targets`` are the folders where files arrive.  ``checkpoints``
-    remembers which were taken; a new one needs ``replace`` if the raw tables exist.
-    """
-    raw_lines = file_load.load_files(spark, lines, f"{checkpoints}/order_lines", "order_lines", name="order_lines", replace=replace)
-    raw_targets = file_load.load_files(
-        spark, targets, f"{checkpoints}/sales_targets", "sales_targets", name="sales_targets", replace=replace
-    )
-    mart = build_layers_after_bronze(spark, raw_lines, raw_targets, params)
-    publish_report_views(spark, params.as_of)
-    return mart
-
-
 def revenue_by_object(spark: SparkSession, mart: Mart) -> DataFrame:
     """(object, revenue) of the line tables and the reports."""
     amounts = {"load_order_lines": (mart.raw_lines, "sales"), "clean_sales": (mart.clean_lines, "sales"),

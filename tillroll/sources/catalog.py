@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -61,7 +63,7 @@ def version_folder(spark: SparkSession, layer: str, name: str, version: str) ->
 
 
 def publish_table(
-    df: DataFrame, layer: str, name: str, *, version: str | None = None
+    df: DataFrame, layer: str, name: str, *, version: str | None = None, partition_by: str | None = None
 ) -> DataFrame:
     """Write ``df`` as table ``layer.name``, replacing any previous version atomically.
 
@@ -70,33 +72,84 @@ def publish_table(
     those who still read it; :func:`expire_versions` removes old ones.  A caller
     that may repeat a write (a replayed stream batch) passes a fixed ``version``
     name: a partial folder left by a failed attempt is then overwritten.
+    ``partition_by`` names the last column, by whose values the rows are stored
+    apart, so that :func:`replace_partitions` can renew some of them.
     Returns the table as read back from the catalog.
     """
     spark = df.sparkSession
     root = ensure_namespace(spark, layer)
+    writer = _rebalanced(df, partition_by).write.partitionBy(partition_by) if partition_by else df.write
     if version is None:
         version = f"{root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").format("parquet").save(version)
+        writer.mode("errorifexists").format("parquet").save(version)
     else:
         version = f"{root}/{name}/{version}"
-        df.write.mode("overwrite").format("parquet").save(version)
+        writer.mode("overwrite").format("parquet").save(version)
     _WRITTEN_HERE[version] = time.time()
 
     ident = qualified(layer, name)
     previous = table_location(spark, layer, name)
     if previous is None:
         drop_table(spark, layer, name)  # a view may bear the name
-        spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{version}'")
+        _create_table(spark, ident, version)
     else:
         if _same_columns(spark.table(ident), df):
             spark.sql(f"ALTER TABLE {ident} SET LOCATION '{version}'")
             spark.sql(f"REFRESH TABLE {ident}")
         else:
             spark.sql(f"DROP TABLE {ident}")
-            spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{version}'")
+            _create_table(spark, ident, version)
     return spark.table(ident)
 
 
+def _rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of a partition together, so that it gets few files; large ones are split."""
+    return df.hint("rebalance", F.col(column))
+
+
+def _create_table(spark: SparkSession, ident: str, location: str) -> None:
+    """Partitions are found in the table's folder, so that one change of location moves them all."""
+    option = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "false")
+    try:
+        spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
+    finally:
+        spark.conf.set(option, before)
+
+
+def replace_partitions(rows: DataFrame, layer: str, name: str, column: str, emptied: Collection = ()) -> None:
+    """Write ``rows`` over the partitions of ``layer.name`` that they belong to; all others stay as they are.
+
+    ``rows`` may read the table itself: Spark writes them in full before it puts
+    the new partitions in place.  ``emptied`` are values of ``column`` of which
+    no row is left; the table is then written anew without them.
+    """
+    spark, ident = rows.sparkSession, qualified(layer, name)
+    table = spark.table(ident)
+    rows = rows.select(*table.columns)
+    if len(emptied):
+        kept = table.where(~F.col(column).isin(*emptied))
+        present = [r[0] for r in rows.select(column).distinct().collect()]  # a few of the table's partitions
+        publish_table(kept.where(~F.col(column).isin(*present)).unionByName(rows), layer, name, partition_by=column)
+        return
+    writer = _rebalanced(rows, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    writer.parquet(table_location(spark, layer, name))
+    spark.sql(f"REFRESH TABLE {ident}")
+
+
+def table_properties(spark: SparkSession, layer: str, name: str) -> dict[str, str]:
+    """Properties of a table, none if it does not exist."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(layer, name)}").collect()}
+
+
+def set_table_properties(spark: SparkSession, layer: str, name: str, **values: object) -> None:
+    pairs = ", ".join(f"'{key}' = '{value}'" for key, value in values.items())
+    spark.sql(f"ALTER TABLE {qualified(layer, name)} SET TBLPROPERTIES ({pairs})")
+
+
 def expire_versions(spark: SparkSession, layer: str, name: str, older_than: float) -> int:
     """Remove the table's replaced versions written over ``older_than`` seconds ago; return their number.
 
