@@ -326,7 +326,7 @@ def fit(train: DataFrame, text: str = "text", folder: str | None = None, order:
         stats[:, 0] = np.bincount(owner, weights=counts)
         dealt = model.dealt(contexts)
         by = np.argsort(dealt, kind="stable")
-        rows = _packed(dealt[by] + (1 << bits), contexts[by], stats[by])
+        rows = _packed(dealt[by] + (1 << bits), contexts[by], stats[by].astype(np.uint32))
         return keys[begins], preceded, [*rows, {"bucket": -2, "c0": _counts_of(counts).tobytes(), "c1": b""}]
 
     def keep_pairs(table: pa.Table) -> pa.Table:
@@ -353,7 +353,7 @@ def fit(train: DataFrame, text: str = "text", folder: str | None = None, order:
             tallies = _column(table, "c0", np.int64).reshape(-1, 4).sum(axis=0)
             return pa.table({"bucket": [bucket], "n": [tallies.tolist()]})
         if bucket >= 1 << bits:
-            keys, found = _column(table, "c0", np.uint64), _column(table, "c1", np.int64).reshape(-1, 4)
+            keys, found = _column(table, "c0", np.uint64), _column(table, "c1", np.uint32).reshape(-1, 4).astype(np.int64)
             by = np.argsort(keys)
             first = _runs(keys[by])
             _save(model.folder, f"contexts-{bucket - (1 << bits)}", keys[by][first])
