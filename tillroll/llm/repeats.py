@@ -10,7 +10,8 @@ windows have equal cores at the same place, and neighbouring windows mostly
 share theirs, so a text becomes a short list of runs: consecutive windows with
 one core.  Only these are sorted.
 
-**Index family.**  Runs are dealt to tasks by core.  Every batch that reaches a
+**Index family.**  Runs are compared within the task that samples them, and one
+run of each core then with those of other tasks, dealt out by core.  Every batch that reaches a
 task is sorted into an array of its own and merge-scanned against the arrays
 already there, the levels.  Levels of like size are merged, so there are only
 about log(n) of them.  Equal entries are folded, so a passage with any number
@@ -127,48 +128,80 @@ class IndexFamily:
     def __init__(self):
         self.levels: list[tuple[np.ndarray, np.ndarray, pa.Table]] = []  # keys, whether reported, rows
 
-    def add(self, keys: np.ndarray, rows: pa.Table) -> Iterator[pa.Table]:
-        """Take in a batch; yields its repeated rows, and earlier rows that are first repeated now."""
+    def _take_in(self, keys: np.ndarray, rows: pa.Table) -> tuple[pa.Table, pa.Table, list[pa.Table]]:
+        """Take in a batch; returns its rows of keys held already, the first rows of keys that it
+        repeats itself, and earlier rows that are first repeated now."""
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
-        new = np.diff(keys, prepend=keys[:1] - 1) != 0
-        if len(new):
-            new[0] = True
-        same = ~new
-        same[:-1] |= ~new[1:]
-        first = np.ones(len(keys), bool) & new
+        first = np.ones(len(keys), bool)
+        first[1:] = keys[1:] != keys[:-1]
+        same = ~first
+        same[:-1] |= ~first[1:]
+        earlier = []
         for level, reported, held in self.levels:
             at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
             hit = level[at] == keys
             same |= hit
             first &= ~hit
-            earlier = np.unique(at[hit])
-            earlier = earlier[~reported[earlier]]
-            reported[earlier] = True
-            yield held.take(pa.array(earlier))
-        yield rows.take(pa.array(order[same]))
+            now = np.unique(at[hit])
+            now = now[~reported[now]]
+            reported[now] = True
+            earlier.append(held.take(pa.array(now)))
         if first.any():
             self.levels.append((keys[first], same[first], rows.take(pa.array(order[first]))))
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             (a, seen_a, rows_a), (b, seen_b, rows_b) = self.levels[-2:]
-            keys = np.concatenate([a, b])
-            order = np.argsort(keys, kind="stable")
-            merged = pa.concat_tables([rows_a, rows_b]).take(pa.array(order)).combine_chunks()
-            self.levels[-2:] = [(keys[order], np.concatenate([seen_a, seen_b])[order], merged)]
+            joined = np.concatenate([a, b])
+            by = np.argsort(joined, kind="stable")
+            merged = pa.concat_tables([rows_a, rows_b]).take(pa.array(by)).combine_chunks()
+            self.levels[-2:] = [(joined[by], np.concatenate([seen_a, seen_b])[by], merged)]
+        return rows.take(pa.array(order[same & ~first])), rows.take(pa.array(order[same & first])), earlier
 
+    def add(self, keys: np.ndarray, rows: pa.Table) -> list[pa.Table]:
+        """Take in a batch; returns its repeated rows, and earlier rows that are first repeated now."""
+        further, first, earlier = self._take_in(keys, rows)
+        return [*earlier, first, further]
 
-RUN = "doc binary, start long, count long, core long, whole long"
+    def fold(self, keys: np.ndarray, rows: pa.Table) -> pa.Table:
+        """Take in a batch; returns only its rows of keys that an earlier row has."""
+        return self._take_in(keys, rows)[0]
+
+    def firsts(self) -> Iterator[tuple[np.ndarray, pa.Table]]:
+        """The first row of every key, and whether others followed."""
+        for _, repeated, rows in self.levels:
+            yield repeated, rows
+
+
+RUN = "doc binary, start long, count long, core long, whole long, seat int"
+#: Seats of a run in the task that sampled it: after another run with its core, alone with it, or the first of several.
+FURTHER, ALONE, FIRST_OF_MANY = range(3)
 
 
 def text_runs(texts: DataFrame, length: int, core: int) -> DataFrame:
-    """The sampled runs of every text of ``texts`` (doc, text)."""
+    """The sampled runs of every text of ``texts`` (doc, text), with their seat in the task.
+
+    Only one run of each core needs to meet those of other tasks, so a passage
+    that stands in very many texts never piles up in one of them.
+    """
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for data, offsets, rows, places in _parts(batch, length):
+            text, start, *rest = sampled_runs(data, offsets, length, core)
+            docs = batch.column("doc").take(pa.array(rows[text]))
+            yield pa.RecordBatch.from_arrays([docs, *map(pa.array, (start + places[text], *rest))], ["doc", "start", "count", "core", "whole"])
+
+    def seated(rows: pa.Table, seats: np.ndarray) -> list[pa.RecordBatch]:
+        return rows.append_column("seat", pa.array(seats.astype(np.int32))).combine_chunks().to_batches()
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family = IndexFamily()
         for batch in batches:
-            for data, offsets, rows, places in _parts(batch, length):
-                text, start, *rest = sampled_runs(data, offsets, length, core)
-                docs = batch.column("doc").take(pa.array(rows[text]))
-                yield pa.RecordBatch.from_arrays([docs, *map(pa.array, (start + places[text], *rest))], ["doc", "start", "count", "core", "whole"])
+            if found := list(runs(batch)):
+                rows = pa.Table.from_batches(found).combine_chunks()
+                further = family.fold(rows.column("core").to_numpy(), rows)
+                yield from seated(further, np.full(further.num_rows, FURTHER))
+        for repeated, rows in family.firsts():
+            yield from seated(rows, np.where(repeated, FIRST_OF_MANY, ALONE))
 
     return texts.mapInArrow(sample, RUN)
 
@@ -224,7 +257,9 @@ def repeated_stretches(texts: DataFrame, length: int = LENGTH, core: int = CORE)
     ``texts`` has the columns doc, a digest of the text, and text.  Stretches may overlap.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = stored(text_runs(texts, length, core).repartition(parts, "core").mapInArrow(_repeated_runs, RUN), "repeated-runs")
+    sampled = stored(text_runs(texts, length, core), "sampled-runs")
+    met = sampled.where(F.col("seat") != FURTHER).repartition(parts, "core").mapInArrow(_repeated_runs, RUN)
+    runs = stored(sampled.where(F.col("seat") != ALONE).unionByName(met.where(F.col("seat") == ALONE)).drop("seat"), "repeated-runs")
     distinct = stored(
         runs.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "count")).alias("one")), "distinct-runs"
     )
