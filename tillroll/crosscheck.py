@@ -443,6 +443,44 @@ FINAL_SELECTS["sales_scorecard"] = f"""
      AND p.segment IS NOT DISTINCT FROM n.segment AND p.zone IS NOT DISTINCT FROM n.zone
      AND p.category IS NOT DISTINCT FROM n.category"""
 
+_YEARS = f"""(
+    SELECT product_id, year(order_date) AS year, CAST(sum(sales) * 100 AS HUGEINT) AS s, CAST(sum(quantity) * 100 AS HUGEINT) AS q,
+           CAST(coalesce(sum(gross_sales - sales), 0) * 100 AS HUGEINT) AS d
+    FROM clean_sales WHERE {_IN_CALENDAR} GROUP BY 1, 2)"""
+_VOLUME = _hundredths("e.s * (n.q - e.q)", "e.q", 26)
+_DISCOUNT = _hundredths("(e.d * n.q - n.d * e.q)", "e.q", 26)
+FINAL_SELECTS["revenue_bridge"] = f"""
+    SELECT CAST(year AS INTEGER) AS year, category, CAST(coalesce(sum(s0), 0) AS DECIMAL(25,2)) AS prev_revenue,
+           CAST(coalesce(sum(volume), 0) AS DECIMAL(26,2)) AS volume_effect,
+           CAST(coalesce(sum(s1 - s0 - volume - discount), 0) AS DECIMAL(26,2)) AS price_effect,
+           CAST(coalesce(sum(discount), 0) AS DECIMAL(26,2)) AS discount_effect,
+           CAST(coalesce(sum(s1) FILTER (s0 IS NULL), 0) AS DECIMAL(26,2)) AS new_products,
+           CAST(-coalesce(sum(s0) FILTER (s1 IS NULL), 0) AS DECIMAL(26,2)) AS dropped_products,
+           CAST(coalesce(sum(s1), 0) AS DECIMAL(25,2)) AS revenue
+    FROM (
+        SELECT coalesce(n.product_id, e.product_id) AS product_id, coalesce(n.year, e.year + 1) AS year,
+               CAST(e.s AS DECIMAL(24,0)) * 0.01 AS s0, CAST(n.s AS DECIMAL(24,0)) * 0.01 AS s1,
+               CASE WHEN n.s IS NOT NULL AND e.s IS NOT NULL THEN {_VOLUME} END AS volume,
+               CASE WHEN n.s IS NOT NULL AND e.s IS NOT NULL THEN {_DISCOUNT} END AS discount
+        FROM {_YEARS} n FULL JOIN {_YEARS} e ON e.product_id = n.product_id AND e.year = n.year - 1)
+    LEFT JOIN ({FINAL_SELECTS["dim_product_latest"]}) USING (product_id)
+    WHERE year BETWEEN 2013 AND 2015 GROUP BY year, category"""
+
+_LIKENESS = f"""(
+    SELECT a.product_id, b.product_id AS other, count(*) / sqrt(CAST(any_value(m.n) AS DOUBLE) * any_value(k.n)) AS likeness
+    FROM {_BASKETS} a JOIN {_BASKETS} b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+    JOIN (SELECT product_id, count(*) AS n FROM {_BASKETS} GROUP BY 1) m ON m.product_id = a.product_id
+    JOIN (SELECT product_id, count(*) AS n FROM {_BASKETS} GROUP BY 1) k ON k.product_id = b.product_id
+    GROUP BY 1, 2)"""
+_BOUGHT = f"(SELECT DISTINCT customer_id, product_id FROM clean_sales WHERE {_IN_CALENDAR})"
+FINAL_SELECTS["product_recommendations"] = f"""
+    SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, product_id) AS rank FROM (
+            SELECT h.customer_id, l.other AS product_id, sum(l.likeness) AS score
+            FROM {_BOUGHT} h JOIN {_LIKENESS} l ON l.product_id = h.product_id
+            WHERE NOT EXISTS (SELECT 1 FROM {_BOUGHT} x WHERE x.customer_id = h.customer_id AND x.product_id = l.other)
+            GROUP BY 1, 2)) WHERE rank <= 10"""
+
 
 def query(name: str) -> str:
     """The DuckDB statement for query ``name``."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import audit, calendar, clean, dimensions, fact, history, load, quality
-from tillroll.operators.reports import customers, monthly, products, sales
+from tillroll.operators.reports import customers, growth, monthly, products, sales
 from tillroll.plans import mart as mart_plan
 from tillroll.plans import refresh as refresh_plan
 from tillroll.plans.mart import BuildParams, Mart
@@ -435,6 +435,14 @@ def sales_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_scorecard(_calendar_lines(spark, folder))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.revenue_bridge(_calendar_lines(spark, folder), dim_product_latest(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.product_recommendations(_calendar_lines(spark, folder))
+
+
 def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered version of each line, written to the snapshots namespace."""
     return publish_table(history.order_line_history(inputs.order_lines(spark, folder)), SNAPSHOTS, "order_line_history")
