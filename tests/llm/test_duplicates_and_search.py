@@ -62,6 +62,16 @@ def test_documents_with_odd_texts(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_shared_by_two_texts_joins_nothing(spark):
+    rows = [(7, "one text of its own"), (9, "one text of its own"), (7, "quite another line here"), (8, "quite another line here"), (3, "a third one stands alone")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (7, 7), (7, 7), (8, 7), (9, 7)]
+    prints = {r["doc_id"]: r["fingerprint"] for r in found}
+    assert prints[8] != prints[9]
+    lone = simhash.near_duplicates(spark.createDataFrame([*rows[:2], (7, "quite another line here"), (2, "quite another line here")], "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in lone.collect()) == [(2, 2), (7, 2), (7, 7), (9, 7)]
+
+
 def vectors_with_odd_rows(n=300, size=12):
     draw = np.random.default_rng(6)
     points = draw.normal(size=(n, size))

@@ -18,7 +18,7 @@ flipping up to half the radius in each leads to a common value, so they are
 grouped by those values and never paired with each other.
 
 Null or blank texts have the fingerprint zero and are linked like any other.
-Repeated rows are linked to each other.  An empty table gives an empty result.
+Repeated rows are linked to each other.  Rows that share an id but not a text are linked apart.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -131,10 +131,14 @@ def near_duplicates(
     if radius % 2:
         raise ValueError("the radius must be an even number of bits")
     prints = stored(fingerprints(docs, shingle_words, key, text), "simhash")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "simhash")
+    seen = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    distinct = stored(seen.withColumn("node", F.col("fingerprint")), "simhash")  # ids may repeat, fingerprints do not
     groups = connected_components(near_links(distinct.select("node", "fingerprint"), radius))
-    joined = distinct.join(groups, "node", "left").where("copies > 1 or component is not null")
-    classes = joined.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    joined = stored(distinct.join(groups, "node", "left").where("copies > 1 or component is not null").select(
+        "fingerprint", "least", F.coalesce("component", "node").alias("component")
+    ), "simhash")
+    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    classes = joined.join(least, "component").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
