@@ -79,9 +79,12 @@ def test_scores_equal_plain_counting(spark):
         assert total == pytest.approx(1)
 
 
-def test_scores_of_order_three_equal_plain_counting(spark):
+@pytest.mark.parametrize("rare", [0, 400])  # rare words share a bucket with their pairs, frequent ones are spread
+def test_scores_of_order_three_equal_plain_counting(spark, rare):
     draw = random.Random(6)
-    texts = [" ".join(draw.choices("a b c d e f".split(), weights=[9, 5, 4, 3, 2, 1], k=draw.randint(0, 9))) for _ in range(150)]
+    names = [*"abcdef", *(f"r{i}" for i in range(rare))]
+    weights = [9, 5, 4, 3, 2, 1] + [0.05] * rare
+    texts = [" ".join(draw.choices(names, weights=weights, k=draw.randint(0, 9))) for _ in range(150)]
     model = kneser_ney.fit(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
     padded = [[None, None, *t.split(), None] for t in texts]
     triples = Counter(g for t in padded for g in zip(t, t[1:], t[2:]))
@@ -99,12 +102,14 @@ def test_scores_of_order_three_equal_plain_counting(spark):
         return (counts[gram] - discounts[min(counts[gram], 3)] + mass * probability(*gram[1:])) / sum(following)
 
     asked = ["", "a b", "zz a b", "a zz b a", "f f f", *texts[:20]]
-    found = model.score(pa.array(asked))["score"]
-    for text, score in zip(asked, found):
+    found = model.score(pa.array(asked))
+    words = Counter(w for t in padded for w in t[2:])
+    for text, score, base in zip(asked, found["score"], found["base_score"]):
         tokens = [None, None, *text.split(), None]
+        assert base == pytest.approx(sum(log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in tokens[2:]))
         assert score == pytest.approx(sum(log10(probability(*g)) for g in zip(tokens, tokens[1:], tokens[2:])))
     for context in ((None, None), (None, "a"), ("a", "b"), ("zz", "a")):
-        assert sum(probability(*context, w) for w in [*"abcdef", None, "unseen"]) == pytest.approx(1)
+        assert sum(probability(*context, w) for w in [*words, "unseen"]) == pytest.approx(1)
 
 
 def test_held_out_texts_are_likelier_than_by_single_words(spark, data_dir):
