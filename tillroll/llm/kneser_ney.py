@@ -48,6 +48,8 @@ from tillroll.sources.inputs import read_table
 END = np.uint64(0)
 TOKENS_PER_BUCKET = 4_000_000
 SLICE_BYTES = 2 << 20
+#: Tokens counted together before they are shuffled.
+PART_TOKENS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -79,6 +81,24 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, rows
 
 
+def _token_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and row offsets of the texts in ``batches``, several slices of text at a time."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.concatenate([np.diff(rows) for _, rows in held])
+        return np.concatenate([tokens for tokens, _ in held]), np.concatenate([[0], np.cumsum(lengths)])
+
+    for batch in batches:
+        for part in row_slices(batch, "text", SLICE_BYTES):
+            held.append(token_hashes(part.column(0)))
+            if sum(len(tokens) for tokens, _ in held) >= PART_TOKENS:
+                yield joined()
+                held.clear()
+    if held:
+        yield joined()
+
+
 def _before(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the last and the second last token before each one stand; before a text there are only ENDs."""
     last = np.arange(-1, rows[-1] - 1) % max(rows[-1], 1)  # the last token of all is an END
@@ -154,7 +174,7 @@ def _save_table(folder: str, name: str, hashes: np.ndarray, rows: np.ndarray) ->
     """Write a row of numbers for every hash, to be found by the hash."""
     by = np.argsort(hashes)
     hashes = hashes[by]
-    bits = max(1, (len(hashes) >> 3).bit_length())  # about eight hashes a slot
+    bits = max(1, (len(hashes) >> 4).bit_length())  # 8 to 16 hashes a slot
     slots = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     _save(folder, f"{name}-slots", np.concatenate([[0], np.cumsum(slots)]).astype(np.uint32))
     _save(folder, f"{name}-hashes", ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32))
@@ -342,10 +362,9 @@ def fit(train: DataFrame, text: str = "text", folder: str | None = None, order:
     model = NgramModel(mounted_folder(train.sparkSession, "word-counts", folder), bits, order)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in row_slices(batch, "text", SLICE_BYTES):
-                keys, counts = np.unique(token_hashes(part.column(0))[0], return_counts=True)
-                yield pa.RecordBatch.from_pylist(_packed(model._bucket(keys), keys, counts), _PACKED)
+        for tokens, _ in _token_parts(batches):
+            keys, counts = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_pylist(_packed(model._bucket(keys), keys, counts), _PACKED)
 
     def keep_words(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
@@ -365,19 +384,17 @@ def fit(train: DataFrame, text: str = "text", folder: str | None = None, order:
     model.held["words"] = frozenset(np.flatnonzero(sizes).tolist())
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in row_slices(batch, "text", SLICE_BYTES):
-                tokens, rows = token_hashes(part.column(0))
-                ids, counts, _ = model.look_up(tokens)
-                before, second = _before(rows)
-                common = model.common(counts)[before]
-                keys, buckets = model.pairs(ids[before], ids, common)
-                earlier = ids[second] if order == 3 else np.zeros_like(ids)
-                by = np.lexsort((earlier, keys, buckets))
-                keys, buckets, earlier, common = keys[by], buckets[by], earlier[by], common[by]
-                first = _runs(keys, earlier)
-                times = np.diff(np.concatenate([first, [len(keys)]]))
-                yield pa.RecordBatch.from_pylist(_packed(buckets[first], keys[first], earlier[first], times, common[first]), _PACKED)
+        for tokens, rows in _token_parts(batches):
+            ids, counts, _ = model.look_up(tokens)
+            before, second = _before(rows)
+            common = model.common(counts)[before]
+            keys, buckets = model.pairs(ids[before], ids, common)
+            earlier = ids[second] if order == 3 else np.zeros_like(ids)
+            by = np.lexsort((earlier, keys, buckets))
+            keys, buckets, earlier, common = keys[by], buckets[by], earlier[by], common[by]
+            first = _runs(keys, earlier)
+            times = np.diff(np.concatenate([first, [len(keys)]]))
+            yield pa.RecordBatch.from_pylist(_packed(buckets[first], keys[first], earlier[first], times, common[first]), _PACKED)
 
     def context_stats(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Different contexts, and for each its occurrences and how many triples it begins by count."""
