@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import unused_name
 from tillroll.llm.text import LOWER, byte_class, row_slices, utf8
 from tillroll.sources.inputs import read_table
 
@@ -163,7 +164,8 @@ def fit(train: DataFrame, key: str = "doc_id", text: str = "text", language: str
     seen, total = _frequencies(rows)
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 1
     model = LanguageModel(idf, np.zeros((0, BUCKETS), np.float32), [], np.zeros(1))
-    share = F.pmod(F.xxhash64("k"), F.lit(1_000_000)) / 1_000_000
+    drawn = F.when(F.col("k").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("k"))  # rows without a key are drawn by their text
+    share = F.pmod(drawn, F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
     for name, n in sizes.items():
         wanted = wanted | ((F.col("language") == name) & (share < 0.9 * SAMPLE_ROWS / n))
@@ -196,8 +198,8 @@ def fit(train: DataFrame, key: str = "doc_id", text: str = "text", language: str
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected`` to every row.
+def with_language(docs: DataFrame, model: LanguageModel, name: str, text: str = "text") -> DataFrame:
+    """Add a column ``name`` with fields lang_pred, score and rejected to every row.
 
     Null texts and texts without a letter are ``und`` with score 0, and rejected.
     """
@@ -212,8 +214,14 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             ["lang_pred", "score", "rejected"],
         )
 
-    found = docs.withColumn("_found", predicted(F.col(text)))
-    return found.withColumns({c: F.col(f"_found.{c}") for c in ("lang_pred", "score", "rejected")}).drop("_found")
+    return docs.withColumn(name, predicted(F.col(text)))
+
+
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add the fields of :func:`with_language` as columns, which replace any of these names."""
+    name = unused_name(docs, "found")
+    found = with_language(docs, model, name, text)
+    return found.withColumns({c: F.col(f"{name}.{c}") for c in ("lang_pred", "score", "rejected")}).drop(name)
 
 
 def held_out(key: str, parts: int) -> Column:

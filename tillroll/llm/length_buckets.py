@@ -89,8 +89,9 @@ def pack(docs: DataFrame, length: str, key: str, buckets: int = BUCKETS, budget:
     """Add ``padded_length``, ``batch`` and ``place`` to every row of ``docs``.
 
     Rows with the same ``padded_length`` and ``batch`` (from 0) form one batch,
-    in which ``place`` counts from 0.  A null length counts as 0.  ``docs`` is
-    read several times; store it first if it is costly.
+    in which ``place`` counts from 0.  A null length counts as 0.  Columns of
+    ``docs`` with one of these names are replaced.  ``docs`` is read several times;
+    store it first if it is costly.
     """
     length_or_0 = F.coalesce(F.col(length), F.lit(0)).cast("long")
     rounded = F.greatest(F.ceil(length_or_0 / STEP) * STEP, F.lit(STEP))
@@ -99,7 +100,7 @@ def pack(docs: DataFrame, length: str, key: str, buckets: int = BUCKETS, budget:
 
     padded = F.array_min(F.filter(F.array(*[F.lit(b).cast("long") for b in borders]), lambda b: b >= rounded))
     if not borders:
-        padded = F.lit(0).cast("long")
+        padded = F.lit(STEP).cast("long")  # of no row
     rows = sum(r["count"] for r in histogram)
     shares = max(1, -(-rows // SHARE_ROWS))
     dealt = docs.withColumns({"padded_length": padded, "_share": F.pmod(F.xxhash64(F.col(key)), F.lit(shares))})
@@ -110,8 +111,9 @@ def pack(docs: DataFrame, length: str, key: str, buckets: int = BUCKETS, budget:
     number = F.col("_start") + F.row_number().over(within) - 1
     room = F.greatest(F.floor(F.lit(budget) / F.col("padded_length")), F.lit(1))
     numbered = dealt.join(starts, ["padded_length", "_share"]).withColumn("_number", number)
+    kept = [c for c in docs.columns if c not in ("padded_length", "batch", "place")]
     return numbered.select(
-        *docs.columns, "padded_length", F.floor(F.col("_number") / room).alias("batch"), (F.col("_number") % room).alias("place")
+        *kept, "padded_length", F.floor(F.col("_number") / room).alias("batch"), (F.col("_number") % room).alias("place")
     )
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.char_tagger import CharTagger, symbols
+from tillroll.llm.storage import unused_name
 from tillroll.sources.inputs import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -230,17 +231,17 @@ def added_spans(texts: list[str], base: list[list[tuple[str, int, int]]], model:
         chosen: list[tuple[str, int, int]] = []
         taken = sorted((s, e) for _, s, e in fixed)
         starts = [s for s, _ in taken]
+        last_end = np.maximum.accumulate([e for _, e in taken]) if taken else []
         for kind, start, end in sorted(set(spans), key=lambda s: (s[1], -s[2], s[0])):
-            near = np.searchsorted(starts, end)
-            clear = all(e <= start for _, e in taken[max(0, near - len(KINDS) * 2) : near])
-            if clear and (not chosen or chosen[-1][2] <= start):
+            near = np.searchsorted(starts, end)  # so many base spans begin before this one ends
+            if (near == 0 or last_end[near - 1] <= start) and (not chosen or chosen[-1][2] <= start):
                 chosen.append((kind, start, end))
         kept.append(chosen)
     return kept
 
 
-def find(docs: DataFrame, model: CharTagger | None, text: str = "text") -> DataFrame:
-    """Add ``base`` and ``added``: arrays of (kind, start, end), by kind and start."""
+def with_spans(docs: DataFrame, model: CharTagger | None, name: str, text: str = "text") -> DataFrame:
+    """Add a column ``name`` with fields base and added: arrays of (kind, start, end), by kind and start."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # some ten thousand numbers
     span = "array<struct<kind string, start int, end int>>"
 
@@ -253,8 +254,13 @@ def find(docs: DataFrame, model: CharTagger | None, text: str = "text") -> DataF
         columns = [[[dict(zip(("kind", "start", "end"), s)) for s in sorted(row, key=lambda s: (KINDS.index(s[0]), s[1]))] for row in rows] for rows in (base, added)]
         return pa.StructArray.from_arrays([pa.array(c, kind) for c in columns], ["base", "added"])
 
-    found = docs.withColumn("_found", spans(F.col(text)))
-    return found.withColumns({c: F.col(f"_found.{c}") for c in ("base", "added")}).drop("_found")
+    return docs.withColumn(name, spans(F.col(text)))
+
+
+def find(docs: DataFrame, model: CharTagger | None, text: str = "text") -> DataFrame:
+    """Add the arrays of :func:`with_spans` as columns ``base`` and ``added``, which replace any of these names."""
+    name = unused_name(docs, "found")
+    return with_spans(docs, model, name, text).withColumns({c: F.col(f"{name}.{c}") for c in ("base", "added")}).drop(name)
 
 
 def mask(docs: DataFrame, model: CharTagger | None, text: str = "text") -> DataFrame:
@@ -276,7 +282,8 @@ def mask(docs: DataFrame, model: CharTagger | None, text: str = "text") -> DataF
             out.append(body)
         return pa.array(out, pa.string())
 
-    return find(docs, model, text).withColumn(text, masked(F.col(text), "base", "added")).drop("base", "added")
+    name = unused_name(docs, "found")
+    return with_spans(docs, model, name, text).withColumn(text, masked(F.col(text), f"{name}.base", f"{name}.added")).drop(name)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

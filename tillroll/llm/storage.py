@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.catalog import scratch_folder
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's checkpoint folder and read it back."""
     path = scratch_folder(df.sparkSession, purpose)

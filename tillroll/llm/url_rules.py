@@ -76,7 +76,8 @@ def bloom_filter(listed: DataFrame) -> np.ndarray:
 def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (host and path of the deciding rule, or null) and ``verdict``.
 
-    ``rules`` has columns host, path and verdict.
+    ``rules`` has columns host, path and verdict.  Columns of ``pages`` with one of
+    the added names are replaced.
     """
     spark = pages.sparkSession
     rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
@@ -95,7 +96,7 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     ]) if kinds else F.expr("array(cast(null as struct<host string, path string>))")
     addresses = F.filter(addresses, lambda a: a.isNotNull())
 
-    names = list(dict.fromkeys([*pages.columns, "host", "path"]))
+    names = [c for c in dict.fromkeys([*pages.columns, "host", "path"]) if c not in ("rule", "verdict")]
     tried = with_host_and_path(pages, url).withColumn("_tried", addresses).withColumn(
         "_bits", F.flatten(F.transform("_tried", lambda a: _positions(F.xxhash64(a["host"], a["path"]), blocks)))
     )
