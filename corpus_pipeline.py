@@ -12,24 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import language_id, length_buckets, personal_data, simhash
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import stored, unused_name
 from tillroll.llm.token_counts import VOCABULARY
 from tillroll.sources.inputs import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those far from every language that the labels name."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    name = unused_name(docs, "language")
+    found = language_id.with_language(docs, language_id.fit(docs), name)
+    return found.where(~F.col(f"{name}.rejected")).drop(name)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group, that with the smallest id; rows are told apart even if they share an id or have none."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = simhash.near_duplicates(rows, key="_row").withColumnRenamed("doc_id", "_row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    row = unused_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(rows, key=row).withColumnRenamed("doc_id", row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = found.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
