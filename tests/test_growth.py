@@ -29,6 +29,17 @@ def test_growth_just_below_half_a_hundredth_is_rounded_down(spark):
     assert [r.growth_pct for r in found] == [Decimal("33.33")]  # 33.33499999999995
 
 
+def test_orders_and_customers_are_counted_apart(spark):
+    day = D(2014, 1, 5)
+    lines = clean_lines(spark, sold(1, day, "1.00", order="O1", customer="C1"), sold(2, day, "2.00", order="O1", customer="C2"),
+                        sold(3, day, "4.00", order="O1", customer="C1"), sold(4, day, "8.00", order="O2", customer="C2"))
+    facts = fact.sales_fact(lines, clean.clean_targets(load.load_sales_targets(fixture_targets(spark))))
+    days = calendar.dim_date(calendar.range_of(spark, day, day))
+    report = monthly.monthly_report(facts, days, dimensions.dim_customer(lines), dimensions.dim_order(lines), dimensions.dim_product(lines))
+    assert [(r.order_count, r.customer_count) for r in report.collect()] == [(2, 2)]
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()  # lines are never copied per distinct count
+
+
 def test_coverage_of_a_month_with_returns(spark):
     lines = clean_lines(spark, sold(1, D(2015, 1, 1), "1000.00"), sold(2, D(2015, 1, 2), "-999.00"))
     targets = clean.clean_targets(load.load_sales_targets(fixture_targets(spark)))

@@ -1,94 +1,34 @@
 -- Monthly performance by month, segment, geography and product subcategory.
 -- Placeholders: {fact}, {dim_date}, {dim_customer}, {dim_order}, {dim_product}.
--- "Previous month" is the previous row within (segment, category) ordered by
--- year, month, region, country, zone, subcategory (NULLs last).  The window
--- runs on the aggregated monthly groups, whose number is set by the calendar
--- and the dimension values, not by the number of order lines.
+-- Orders are counted beside the other figures, from the keys of the lines alone:
+-- an order may hold several customers, so no sum per customer can give them.
 WITH customer_geo AS (
-    -- Customer rows reduced to the report's attributes; k = rows folded together.
-    SELECT customer_id, segment, region, country, zone, COUNT(*) AS k
-    FROM {dim_customer}
-    GROUP BY customer_id, segment, region, country, zone
+    SELECT DISTINCT customer_id, segment, region, country, zone FROM {dim_customer}
 ),
 product_class AS (
-    SELECT product_id, category, subcategory, COUNT(*) AS k
-    FROM {dim_product}
-    GROUP BY product_id, category, subcategory
+    SELECT DISTINCT product_id, category, subcategory FROM {dim_product}
 ),
-order_rows AS (
-    -- One row per order: how many dimension rows it has and their ship days.
-    SELECT order_id, COUNT(*) AS k, SUM(ship_days) AS ship_days_sum, COUNT(ship_days) AS ship_days_n
-    FROM {dim_order}
-    GROUP BY order_id
-),
-star AS (
-    -- Each row stands for w rows of the full star join (a fact row times every
-    -- matching dimension row); weighted sums and counts equal the plain ones.
+orders AS (
     SELECT /*+ BROADCAST(d) */
-        d.year, d.month, d.month_name, d.quarter, d.year_month,
-        c.segment, c.region, c.country, c.zone,
-        p.category, p.subcategory,
-        o.order_id AS dim_order_id,
-        c.k * p.k AS w_cp,
-        c.k * p.k * o.k AS w,
-        o.ship_days_sum, o.ship_days_n,
-        f.customer_id, f.sales, f.profit, f.quantity, f.discount_amount,
-        f.unit_price, f.discount, f.margin_pct,
-        f.target, f.attainment_pct, f.target_gap,
-        f.is_loss, f.is_deep_discount, f.has_discount
+        d.year, d.month, c.segment, c.region, c.country, c.zone, p.category, p.subcategory,
+        COUNT(DISTINCT f.order_id) AS order_count
     FROM {fact} f
     JOIN {dim_date} d ON f.date_key = d.date_id
     JOIN product_class p ON f.product_id = p.product_id
     JOIN customer_geo c ON f.customer_id = c.customer_id
-    JOIN order_rows o ON f.order_id = o.order_id
-),
-grouped AS (
-    SELECT
-        year, month, month_name, quarter, year_month,
-        segment, region, country, zone, category, subcategory,
-        COUNT(DISTINCT dim_order_id) AS order_count,
-        COUNT(DISTINCT customer_id) AS customer_count,
-        CAST(SUM(sales * w) AS DECIMAL(25,2)) AS revenue,
-        CAST(SUM(profit * w) AS DECIMAL(25,2)) AS total_profit,
-        CAST(SUM(quantity * w) AS DECIMAL(20,2)) AS total_quantity,
-        CAST(SUM(discount_amount * w) AS DECIMAL(25,2)) AS total_discount,
-        try_divide(CAST(SUM(sales * w) AS DOUBLE), SUM(CASE WHEN sales IS NOT NULL THEN w END)) AS avg_line_sales,
-        try_divide(CAST(SUM(unit_price * w) AS DOUBLE), SUM(CASE WHEN unit_price IS NOT NULL THEN w END))
-            AS avg_unit_price,
-        try_divide(CAST(SUM(discount * w) AS DOUBLE), SUM(CASE WHEN discount IS NOT NULL THEN w END))
-            AS avg_discount,
-        try_divide(CAST(SUM(margin_pct * w) AS DOUBLE), SUM(CASE WHEN margin_pct IS NOT NULL THEN w END))
-            AS avg_margin_pct,
-        try_divide(CAST(SUM(ship_days_sum * w_cp) AS DOUBLE), SUM(ship_days_n * w_cp)) AS avg_ship_days,
-        MAX(target) AS max_target,
-        try_divide(CAST(SUM(attainment_pct * w) AS DOUBLE), SUM(CASE WHEN attainment_pct IS NOT NULL THEN w END))
-            AS avg_attainment_pct,
-        CAST(SUM(target_gap * w) AS DECIMAL(26,2)) AS total_target_gap,
-        CAST(SUM(CASE WHEN is_loss THEN w ELSE 0 END) AS BIGINT) AS loss_lines,
-        CAST(SUM(CASE WHEN is_deep_discount THEN w ELSE 0 END) AS BIGINT) AS deep_discount_lines,
-        CAST(SUM(CASE WHEN has_discount THEN w ELSE 0 END) AS BIGINT) AS discounted_lines
-    FROM star
-    GROUP BY year, month, month_name, quarter, year_month,
-             segment, region, country, zone, category, subcategory
-),
-with_prev AS (
-    SELECT g.*,
-        LAG(revenue) OVER (
-            PARTITION BY segment, category
-            ORDER BY year, month, region ASC NULLS LAST, country ASC NULLS LAST,
-                     zone ASC NULLS LAST, subcategory ASC NULLS LAST, month_name, quarter, year_month
-        ) AS prev_revenue
-    FROM grouped g
+    LEFT SEMI JOIN {dim_order} o ON f.order_id = o.order_id
+    GROUP BY d.year, d.month, c.segment, c.region, c.country, c.zone, p.category, p.subcategory
 )
 SELECT
-    year, month, month_name, quarter, year_month,
-    segment, region, country, zone, category, subcategory,
-    order_count, customer_count, revenue, total_profit, total_quantity, total_discount,
-    avg_line_sales, avg_unit_price, avg_discount, avg_margin_pct, avg_ship_days,
-    max_target, avg_attainment_pct, total_target_gap,
-    loss_lines, deep_discount_lines, discounted_lines,
-    CAST(prev_revenue AS DECIMAL(25,2)) AS prev_revenue,
-    CAST(CASE WHEN prev_revenue > 0
-              THEN {growth_pct}
-         END AS DECIMAL(20,2)) AS growth_pct
-FROM with_prev
+    m.year, m.month, m.month_name, m.quarter, m.year_month,
+    m.segment, m.region, m.country, m.zone, m.category, m.subcategory,
+    o.order_count, m.customer_count, m.revenue, m.total_profit, m.total_quantity, m.total_discount,
+    m.avg_line_sales, m.avg_unit_price, m.avg_discount, m.avg_margin_pct, m.avg_ship_days,
+    m.max_target, m.avg_attainment_pct, m.total_target_gap,
+    m.loss_lines, m.deep_discount_lines, m.discounted_lines,
+    m.prev_revenue, m.growth_pct
+FROM {monthly_figures} AS m
+JOIN orders o
+  ON m.year = o.year AND m.month = o.month
+ AND m.segment <=> o.segment AND m.region <=> o.region AND m.country <=> o.country AND m.zone <=> o.zone
+ AND m.category <=> o.category AND m.subcategory <=> o.subcategory

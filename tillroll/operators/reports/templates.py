@@ -39,7 +39,7 @@ RATIOS = {
 
 
 # Templates that others select from.
-PARTS = ["product_figures", "customer_figures"]
+PARTS = ["product_figures", "customer_figures", "monthly_figures"]
 
 
 @cache
