@@ -97,6 +97,18 @@ def test_cover_trees_count_all_pairs():
         assert (links_a + links_b == near[:300, :300] @ weights[:300]).all()
 
 
+def test_cover_trees_measure_less_than_all_pairs(monkeypatch):
+    draw, measured = np.random.default_rng(8), []
+    plain = cover_tree._cosines
+    monkeypatch.setattr(cover_tree, "_cosines", lambda a, b: measured.append(len(a) * len(b)) or plain(a, b))
+    points = np.repeat(draw.normal(size=(40, 32)), 50, axis=0) + 0.05 * draw.normal(size=(2000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    tree, ones = cover_tree.CoverTree(points), np.ones(2000, int)
+    links_a, links_b, _ = cover_tree.near_pairs(tree, tree, ones, ones, 0.93)
+    assert (links_a + links_b == (plain(points, points) >= 0.93).sum(axis=1) - 1).all()
+    assert sum(measured) < 2000 * 1999 / 2 / 4  # building the tree included
+
+
 def test_near_duplicate_vectors(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "BLOCK_ROWS", 40)
     good, odd = vectors_with_odd_rows()

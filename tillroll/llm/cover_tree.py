@@ -5,8 +5,8 @@ threshold.  On the unit sphere that is a distance, so pairs can be ruled out by
 the triangle inequality.
 
 Vectors are dealt out by their nearest of a fixed number of pivots, and runs of
-at most ``BLOCK_ROWS`` of them form blocks.  Each block is a cover tree: nested
-levels of nodes whose radii halve from level to level.  Two blocks meet only if
+at most ``BLOCK_ROWS`` of them form blocks.  Each block is a cover tree, built
+once and stored: nested levels of nodes whose radii halve from level to level.  Two blocks meet only if
 their covering balls come near enough.  The traversal descends both trees at
 once: a pair of nodes is dropped when all vectors below are too far apart, is
 counted whole when all are near enough, and is opened otherwise.  Vectors are
@@ -22,6 +22,8 @@ never linked.  A repeated vec_id counts as another vector with the same id.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,14 @@ LEAF_ROWS = 32
 _SLACK = 1e-7  # covers rounding in the bounds; the pairs themselves are compared exactly
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines between all unit vectors of ``a`` and of ``b``."""
+    return a @ b.T
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances between all unit vectors of ``a`` and of ``b``."""
-    return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
+    return np.sqrt(np.maximum(2 - 2 * _cosines(a, b), 0))
 
 
 class CoverTree:
@@ -53,6 +60,7 @@ class CoverTree:
         self.first, self.last, self.centre, self.radius, self.children = [], [], [], [], []
         far = _distances(points, points[:1])[:, 0]
         self._grow(0, len(points), 0, far, float(far.max()))
+        self.first, self.last, self.centre = (np.array(x, int) for x in (self.first, self.last, self.centre))
 
     def _grow(self, first: int, last: int, centre: int, far: np.ndarray, size: float) -> int:
         """Add the node of order[first:last] around a point; ``far`` are their distances to it."""
@@ -67,19 +75,21 @@ class CoverTree:
         while size >= reach:
             size /= 2
         members = self.order[first:last].copy()
-        between = _distances(self.points[members], self.points[members])
         nearest, owner, centres = far.copy(), np.zeros(len(members), int), [centre]
         while nearest.max() > size:  # new centres are further than the halved radius from all others
             new = int(nearest.argmax())
-            closer = between[new] < nearest
-            closer[new] = True
-            nearest[closer], owner[closer] = between[new][closer], len(centres)
-            nearest[new] = 0
+            point = self.points[members[new]][None]
+            # a member can only change to the new centre if that is less than twice as far from its own
+            between = _distances(self.points[centres], point)[:, 0]
+            open_to = np.flatnonzero(2 * nearest + _SLACK > between[owner])
+            apart = _distances(self.points[members[open_to]], point)[:, 0]
+            closer = apart < nearest[open_to]
+            nearest[open_to[closer]], owner[open_to[closer]] = apart[closer], len(centres)
+            nearest[new], owner[new] = 0, len(centres)
             centres.append(int(members[new]))
         sort = np.argsort(owner, kind="stable")
         self.order[first:last] = members[sort]
         cuts = np.searchsorted(owner[sort], np.arange(len(centres) + 1))
-        del between
         for i, point in enumerate(centres):
             if cuts[i] < cuts[i + 1]:
                 own = nearest[sort[cuts[i] : cuts[i + 1]]]
@@ -125,7 +135,7 @@ def near_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.nd
 
     def compare(x: int, y: int) -> None:
         rows, columns = a.order[a.first[x] : a.last[x]], b.order[b.first[y] : b.last[y]]
-        near = a.points[rows] @ b.points[columns].T >= cosine
+        near = _cosines(a.points[rows], b.points[columns]) >= cosine
         if a is b and x == y:
             near = np.triu(near, 1)
         if near.any():
@@ -178,14 +188,14 @@ def _blocks(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
             centre = points[part].mean(axis=0)
             rows.append({
                 "label": table["label"][0].as_py(), "width": points.shape[1], "block": int(nodes[part].min()), "nodes": nodes[part].tobytes(),
-                "copies": copies[part].tobytes(), "points": points[part].tobytes(), "centre": centre.tolist(),
+                "copies": copies[part].tobytes(), "tree": pickle.dumps(CoverTree(points[part])), "centre": centre.tolist(),
                 "radius": float(np.linalg.norm(points[part] - centre, axis=1).max()),
             })
         return pa.Table.from_pylist(rows, schema)
 
     schema = pa.schema([("label", pa.string()), ("width", pa.int32()), ("block", pa.int64()), ("nodes", pa.binary()), ("copies", pa.binary()),
-                        ("points", pa.binary()), ("centre", pa.list_(pa.float64())), ("radius", pa.float64())])
-    columns = "label string, width int, block long, nodes binary, copies binary, points binary, centre array<double>, radius double"
+                        ("tree", pa.binary()), ("centre", pa.list_(pa.float64())), ("radius", pa.float64())])
+    columns = "label string, width int, block long, nodes binary, copies binary, tree binary, centre array<double>, radius double"
     kind = ["label", "width"]
     sized = vectors.withColumn("width", F.size("v"))
     # as many regions as the label fills blocks, up to the number of pivots
@@ -219,7 +229,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     apart = F.sqrt(F.aggregate(F.zip_with("centre", "other_centre", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
     limit = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-6
     meet = balls.join(other, ["label", "width"]).where("block <= other_block").where(apart <= F.col("radius") + F.col("other_radius") + limit)
-    inside = ["nodes", "copies", "points"]
+    inside = ["nodes", "copies", "tree"]
     left = blocks.select("block", "width", *inside)
     right = blocks.select(F.col("block").alias("other_block"), *[F.col(c).alias(f"other_{c}") for c in inside])
     pairs = meet.select("block", "other_block").join(left, "block").join(right, "other_block")
@@ -228,9 +238,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
         row = table.to_pylist()[0]
         nodes, copies = np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["copies"], np.int64)
         other_nodes, other_copies = (np.frombuffer(row[f"other_{c}"], np.int64) for c in ("nodes", "copies"))
-        a = b = CoverTree(np.frombuffer(row["points"]).reshape(len(nodes), -1))
+        a = b = pickle.loads(row["tree"])
         if row["block"] != row["other_block"]:
-            b = CoverTree(np.frombuffer(row["other_points"]).reshape(len(other_nodes), -1))
+            b = pickle.loads(row["other_tree"])
         links_a, links_b, joined = near_pairs(a, b, copies, other_copies, cosine)
         counted = np.concatenate([nodes[links_a > 0], other_nodes[links_b > 0]])
         i, j = np.array(joined, int).reshape(-1, 2).T
