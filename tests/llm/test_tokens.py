@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import byte_bpe, length_buckets, token_counts
@@ -70,7 +71,7 @@ def test_an_edit_encodes_only_its_surroundings(vocabulary):
 def test_clean_up_edits(spark, vocabulary):
     text = "Write to jo@example.com now.\nSame line here.\nSame line here.\nEnd."  # made up
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
-    found = token_counts.count_edited(token_counts.clean_up_edits(docs), vocabulary)
+    found = token_counts.edit_counted(token_counts.count_leaves(token_counts.clean_up_edits(docs), vocabulary), vocabulary)
     rows = {r["doc_id"]: r for r in found.collect()}
     count = token_counts.counter(vocabulary)
     assert rows[1]["n_edits"] == 2
@@ -78,6 +79,24 @@ def test_clean_up_edits(spark, vocabulary):
     assert rows[2]["n_tokens"] == rows[3]["n_tokens_edited"] == 0
 
 
+def test_stored_leaves_take_edit_after_edit(spark, vocabulary, tmp_path):
+    text = "Some words of a long text. " * 2000
+    docs = spark.createDataFrame([(1, text, "x"), (2, None, None), (3, "short", "y")], "doc_id long, text string, edited string")
+    table, count = token_counts.count_leaves(docs, vocabulary), token_counts.counter(vocabulary)
+    for step, (start, new) in enumerate([(30_000, "other"), (100, "a much longer piece of text " * 50), (0, "")]):
+        path = str(tmp_path / f"leaves-{step}")
+        table.write.parquet(path)
+        asked = spark.read.parquet(path).withColumn("edits", F.expr(f"IF(doc_id = 1, array(struct({start} AS start, {start + 9} AS end, '{new}' AS new)), NULL)"))
+        table = token_counts.edit_counted(asked, vocabulary).drop("edits")
+        rows = {r["doc_id"]: r for r in table.collect()}
+        before, text = text, text[:start] + new + text[start + 9 :]
+        assert (rows[1]["text"], rows[1]["n_tokens"], rows[1]["n_tokens_edited"]) == (text, count(before), count(text))
+        assert rows[1]["chars_encoded_again"] < 5000 and rows[3]["chars_encoded_again"] == 0
+        assert (rows[2]["n_tokens_edited"], rows[2]["leaves"], rows[3]["edited"]) == (0, [], "y")
+    with pytest.raises(ValueError):
+        token_counts.CountedText("another text", count, [(3, 1)])
+
+
 def test_borders_have_the_least_padding():
     draw = np.random.default_rng(3)
     for buckets in (1, 2, 3, 9):

@@ -6,6 +6,10 @@ character.  A segment tree over the leaves holds the characters and tokens below
 each node.  An edit descends to the leaves it touches, takes in the neighbours
 that its border could join, encodes only those, and updates the sums above them.
 The total is the same as for the edited text encoded anew.
+
+The leaves are a column of their own: :func:`count_leaves` adds it once, a table
+keeps it beside the text, and :func:`edit_counted` takes such a table with new
+edits and returns the edited texts with their leaves, ready for the next edits.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -22,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.personal_data import base_spans
+from tillroll.llm.storage import unused_name
 from tillroll.sources.inputs import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -43,12 +49,22 @@ def counter(vocabulary: str) -> Callable[[str], int]:
 
 
 class CountedText:
-    """A text with its token count, kept in step with edits."""
+    """A text with its token count, kept in step with edits.
+
+    ``leaves`` are the (characters, tokens) of the pieces of a text counted
+    before; without them the whole text is encoded.
+    """
 
-    def __init__(self, text: str, count: Callable[[str], int]) -> None:
+    def __init__(self, text: str, count: Callable[[str], int], leaves: list[tuple[int, int]] | None = None) -> None:
         self._count = count
         self.encoded_chars = 0
-        self._build(self._leaves(text))
+        if leaves is None:
+            self._build(self._leaves(text))
+        else:
+            ends = list(accumulate(chars for chars, _ in leaves))
+            if (ends[-1] if ends else 0) != len(text):
+                raise ValueError("the leaves belong to another text")
+            self._build([(text[end - chars : end], tokens) for end, (chars, tokens) in zip(ends, leaves)])
 
     def _leaves(self, text: str) -> list[tuple[str, int]]:
         """Pieces of at least LEAF_CHARS characters (but for the last), with their tokens."""
@@ -64,7 +80,7 @@ class CountedText:
     def _build(self, leaves: list[tuple[str, int]]) -> None:
         """Leaf i is node size + i; node n holds the sums of nodes 2n and 2n + 1."""
         self._size = 1 << max(0, len(leaves) - 1).bit_length()
-        self._texts = [[text] for text, _ in leaves] + [[] for _ in range(self._size - len(leaves))]
+        self._pieces = [[leaf] for leaf in leaves] + [[] for _ in range(self._size - len(leaves))]
         self._chars = [0] * self._size + [len(text) for text, _ in leaves] + [0] * (self._size - len(leaves))
         self._tokens = [0] * self._size + [tokens for _, tokens in leaves] + [0] * (self._size - len(leaves))
         for node in range(self._size - 1, 0, -1):
@@ -91,7 +107,11 @@ class CountedText:
 
     @property
     def text(self) -> str:
-        return "".join(piece for leaf in self._texts for piece in leaf)
+        return "".join(text for leaf in self._pieces for text, _ in leaf)
+
+    @property
+    def leaves(self) -> list[tuple[int, int]]:
+        return [(len(text), tokens) for leaf in self._pieces for text, tokens in leaf]
 
     def replace(self, start: int, end: int, new: str) -> None:
         """Put ``new`` in place of characters start to end (exclusive)."""
@@ -100,12 +120,12 @@ class CountedText:
             return
         first, at = self._leaf_at(max(0, start - 1))  # the character before may join the new text
         last, _ = self._leaf_at(end)  # and so may the one after
-        old = "".join(piece for leaf in self._texts[first : last + 1] for piece in leaf)
+        old = "".join(text for leaf in self._pieces[first : last + 1] for text, _ in leaf)
         changed = old[: start - at] + new + old[end - at :]
         leaves, places = self._leaves(changed), last + 1 - first
         for i in range(places):
             part = leaves[len(leaves) * i // places : len(leaves) * (i + 1) // places]
-            self._texts[first + i] = [text for text, _ in part]
+            self._pieces[first + i] = part
             self._chars[self._size + first + i] = sum(len(text) for text, _ in part)
             self._tokens[self._size + first + i] = sum(tokens for _, tokens in part)
         low, high = (self._size + first) // 2, (self._size + last) // 2
@@ -115,32 +135,58 @@ class CountedText:
             low, high = low // 2, high // 2
 
 
-def count_edited(docs: DataFrame, vocabulary: str, text: str = "text", edits: str = "edits") -> DataFrame:
-    """Add ``n_tokens``, ``n_edits``, ``n_tokens_edited`` and ``chars_encoded_again`` to every row.
+LEAVES = pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))
+COUNTS = ["n_tokens", "n_edits", "n_tokens_edited", "chars_encoded_again"]
+
+
+def _leaf_rows(tree: CountedText) -> list[dict[str, int]]:
+    return [{"chars": chars, "tokens": tokens} for chars, tokens in tree.leaves]
 
-    ``edits`` is an array of (start, end, new) structs in code points of the
-    text, end exclusive, which may come in any order but must not overlap; it
-    may be null or empty.  Null texts count as empty.
-    """
 
-    names = ["n_tokens", "n_edits", "n_tokens_edited", "chars_encoded_again"]
+def count_leaves(docs: DataFrame, vocabulary: str, text: str = "text", leaves: str = "leaves") -> DataFrame:
+    """Add the leaves of every text, an array of (chars, tokens); a null text has none."""
 
-    @F.arrow_udf("struct<" + ", ".join(f"{name} long" for name in names) + ">")
-    def counted(texts: pa.Array, changes: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<chars int, tokens int>>")
+    def counted(texts: pa.Array) -> pa.Array:
         count = counter(vocabulary)
-        rows = []
-        for value, change in zip(texts, changes):
-            tree = CountedText(value.as_py() or "", count)
+        return pa.array([_leaf_rows(CountedText(value.as_py() or "", count)) for value in texts], LEAVES)
+
+    return docs.withColumn(leaves, counted(F.col(text)))
+
+
+def edit_counted(docs: DataFrame, vocabulary: str, text: str = "text", leaves: str = "leaves", edits: str = "edits") -> DataFrame:
+    """Apply ``edits`` to texts whose leaves are known; text and leaves become those of the edited text.
+
+    Adds ``n_tokens`` and ``n_tokens_edited``, the counts before and after,
+    ``n_edits``, and ``chars_encoded_again``.  ``edits`` is an array of (start,
+    end, new) structs in code points of the text, end exclusive, which may come
+    in any order but must not overlap; it may be null or empty.  Null texts
+    count as empty, and become so.  Where the leaves are null the text is
+    encoded first.  Leaves of another text raise an error.
+    """
+
+    @F.arrow_udf("struct<text string, leaves array<struct<chars int, tokens int>>, " + ", ".join(f"{name} long" for name in COUNTS) + ">")
+    def edited(texts: pa.Array, known: pa.Array, changes: pa.Array) -> pa.Array:
+        count = counter(vocabulary)
+        new_texts, new_leaves, counts = [], [], []
+        for value, stored, change in zip(texts, known, changes):
+            pieces = [(leaf["chars"], leaf["tokens"]) for leaf in stored.as_py()] if stored.is_valid else None
+            tree = CountedText(value.as_py() or "", count, pieces)
             before, read = tree.tokens, tree.encoded_chars
             wanted = change.as_py() or []
             for edit in sorted(wanted, key=lambda e: (e["start"], e["end"]), reverse=True):
                 tree.replace(edit["start"], edit["end"], edit["new"] or "")
-            rows.append((before, len(wanted), tree.tokens, tree.encoded_chars - read))
-        columns = zip(*rows) if rows else [[]] * len(names)
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            new_texts.append(tree.text)
+            new_leaves.append(_leaf_rows(tree))
+            counts.append((before, len(wanted), tree.tokens, tree.encoded_chars - read))
+        columns = zip(*counts) if counts else [[]] * len(COUNTS)
+        return pa.StructArray.from_arrays(
+            [pa.array(new_texts, pa.string()), pa.array(new_leaves, LEAVES), *[pa.array(c, pa.int64()) for c in columns]], ["text", "leaves", *COUNTS]
+        )
 
-    found = docs.withColumn("_found", counted(F.col(text), F.col(edits)))
-    return found.withColumns({c: F.col(f"_found.{c}") for c in names}).drop("_found")
+    name = unused_name(docs, "edited")
+    found = docs.withColumn(name, edited(F.col(text), F.col(leaves), F.col(edits)))
+    return found.withColumns({text: F.col(f"{name}.text"), leaves: F.col(f"{name}.leaves")} | {c: F.col(f"{name}.{c}") for c in COUNTS}).drop(name)
 
 
 def clean_up_edits(docs: DataFrame, text: str = "text", edits: str = "edits") -> DataFrame:
@@ -175,5 +221,5 @@ def clean_up_edits(docs: DataFrame, text: str = "text", edits: str = "edits") ->
 def cleaned_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document before and after the edits that clean it."""
     docs = clean_up_edits(read_table(spark, folder, "documents").select("doc_id", "text"))
-    counted = count_edited(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return counted.drop("text", "edits")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return edit_counted(count_leaves(docs, vocabulary), vocabulary).drop("text", "leaves", "edits")
