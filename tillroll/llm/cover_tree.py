@@ -38,6 +38,8 @@ COSINE = 0.93
 BLOCK_ROWS = 2048
 PIVOTS = 64
 LEAF_ROWS = 32
+#: A node is divided only if its parts hold at least this many vectors on average; else it is a leaf.
+CHILD_ROWS = 8
 _SLACK = 1e-7  # covers rounding in the bounds; the pairs themselves are compared exactly
 
 
@@ -87,6 +89,8 @@ class CoverTree:
             nearest[open_to[closer]], owner[open_to[closer]] = apart[closer], len(centres)
             nearest[new], owner[new] = 0, len(centres)
             centres.append(int(members[new]))
+            if len(centres) * CHILD_ROWS > len(members):  # scattered vectors: no ball around some of them rules out others
+                return node
         sort = np.argsort(owner, kind="stable")
         self.order[first:last] = members[sort]
         cuts = np.searchsorted(owner[sort], np.arange(len(centres) + 1))
