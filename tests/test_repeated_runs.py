@@ -63,6 +63,15 @@ def test_an_upsert_rewrites_only_its_buckets(spark):
     assert held() == expected
 
 
+def test_compared_rows_are_stored_by_columns(spark):
+    rows = spark.createDataFrame([("a", 1, "f", 1), ("b", 2, "f", 2)], "k string, v int, source_file string, file_row_number long")
+    keyed_tables.create(rows, ["k"], BRONZE, "compared")
+    change = keyed_tables.upsert(rows, ["k"], BRONZE, "compared")
+    for kept in (change.incoming, change.replaced, change.gone):
+        assert kept.count() == 2 and all(name.endswith(".zstd.parquet") for name in kept.inputFiles())
+        assert kept.inputFiles()
+
+
 def test_a_new_delivery_is_seen(spark, data_dir, tmp_path):
     for name in ("order_lines", "sales_targets"):
         spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet")).limit(300).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))

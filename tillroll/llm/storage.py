@@ -12,7 +12,9 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.catalog import scratch_folder
+from tillroll.sources.catalog import scratch_folder, stored
+
+__all__ = ["mounted_folder", "stored", "unused_name"]
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -23,13 +25,6 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's checkpoint folder and read it back."""
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def mounted_folder(spark: SparkSession, purpose: str, folder: str | None = None) -> str:
     """A new folder, as a plain path, that the driver and every worker can open.
 
