@@ -79,3 +79,23 @@ def test_recommendations(spark):
     got = {(r.customer_id, r["rank"]): (r.product_id, round(r.score, 9)) for r in found.collect()}
     assert got == {("C1", 1): ("PC", round(alike, 9)), ("C2", 1): ("PB", round(alike, 9)), ("C3", 1): ("PB", round(alike, 9)), ("C3", 2): ("PC", round(alike, 9))}
     assert growth.product_recommendations(lines, best=1).where(F.col("rank") > 1).count() == 0
+
+
+def test_recommendations_in_blocks_match_a_direct_sum(spark, monkeypatch):
+    """Made-up customers share a best-seller; scores are added up for a few products and customers at a time."""
+    monkeypatch.setattr(growth, "PAIRS_IN_BLOCK", 8)
+    monkeypatch.setattr(growth, "BOUGHT_IN_PART", 12)
+    baskets = {f"O{n}": {"PA", f"P{n % 5}", f"P{n % 7}X"} for n in range(12)}
+    lines = spark.createDataFrame([(f"C{o}", o, p) for o, basket in baskets.items() for p in basket], "customer_id string, order_id string, product_id string")
+
+    def orders(*products):
+        return sum(basket.issuperset(products) for basket in baskets.values())
+
+    expected = {}
+    for order, own in baskets.items():
+        others = set().union(*baskets.values()) - own
+        scores = {p: round(sum(orders(p, q) / (orders(p) * orders(q)) ** 0.5 for q in own), 9) for p in others}
+        for rank, p in enumerate(sorted(scores, key=lambda p: (-scores[p], p))[:3], 1):
+            expected[f"C{order}", rank] = p, scores[p]
+    found = growth.product_recommendations(lines, best=3).collect()
+    assert {(r.customer_id, r["rank"]): (r.product_id, round(r.score, 9)) for r in found} == expected
