@@ -40,6 +40,20 @@ def test_orders_and_customers_are_counted_apart(spark):
     assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()  # lines are never copied per distinct count
 
 
+def test_orders_shared_by_customers_count_once_in_each_group(spark):
+    day = D(2014, 1, 5)
+    rows = [sold(1, day, "1.00", order="O1"), sold(2, day, "2.00", order="O1", customer="C2"), sold(3, day, "4.00", order="O2"),
+            sold(4, day, "8.00", order="O2")]
+    elsewhere = sold(5, day, "16.00", order="O1", customer="C3")
+    lines = clean_lines(spark, *rows, elsewhere).withColumn("zone", F.when(F.col("customer_id") == "C3", "South").otherwise(F.col("zone")))
+    facts = fact.sales_fact(lines, clean.clean_targets(load.load_sales_targets(fixture_targets(spark))))
+    days = calendar.dim_date(calendar.range_of(spark, day, day))
+    frames = facts, days, dimensions.dim_customer(lines), dimensions.dim_order(lines), dimensions.dim_product(lines)
+    assert {r.zone: r.order_count for r in monthly.monthly_totals(*frames).collect()} == {"North": 2, "South": 1}
+    # orders are added up per customer before lines meet the customers' rows
+    assert {r.zone: r.customer_orders for r in monthly.monthly_figures(*frames).collect()} == {"North": 3, "South": 1}
+
+
 def test_coverage_of_a_month_with_returns(spark):
     lines = clean_lines(spark, sold(1, D(2015, 1, 1), "1000.00"), sold(2, D(2015, 1, 2), "-999.00"))
     targets = clean.clean_targets(load.load_sales_targets(fixture_targets(spark)))
