@@ -62,6 +62,20 @@ def test_upsert_equals_loading_everything_and_is_repeatable(spark):
     assert sorted(again.collect()) == sorted(merged.select(*business).collect())
 
 
+def test_upsert_leaves_the_rows_of_the_table_in_place(spark):
+    table = load.load_order_lines(delivered(spark, fixture_lines()))
+    table = publish_table(table.repartition(3), "bronze", "upsert_in_place")
+    batch = delivered(spark, fixture_lines()[:2], source_file="later.csv", delivered_at=LATER)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if nothing were known to be small
+    try:
+        merged = load.upsert_order_lines(table, batch)
+        assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.where("source_file = 'later.csv'").count() == 2 and merged.count() == 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_schema_change_is_refused_and_table_unchanged(spark):
     table = publish_table(load.load_order_lines(delivered(spark, fixture_lines())), "bronze", "schema_test")
     before = sorted(table.collect())
