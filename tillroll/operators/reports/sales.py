@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from itertools import combinations
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import as_date, exact_decimal_ratio, trim_spaces, upper_trim
@@ -70,31 +71,61 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_every_choice(rows: DataFrame, *measures: Column) -> DataFrame:
-    """Measures per year and each subset of the splits."""
-    subsets = [["year", *chosen] for n in range(len(SPLITS) + 1) for chosen in combinations(SPLITS, n)]
-    flags = [(F.grouping(column) == 1).alias(flag) for column, flag in SPLITS.items()]
-    return rows.groupingSets(subsets, "year", *SPLITS).agg(*flags, *measures)
+# Orders of the splits whose beginnings are, taken together, every choice of splits.
+ORDERINGS = [
+    ("month", "segment", "zone", "category"),
+    ("segment", "zone", "category", "month"),
+    ("zone", "category", "month", "segment"),
+    ("category", "month", "segment", "zone"),
+    ("month", "zone", "segment", "category"),
+    ("segment", "category", "month", "zone"),
+]
+
+
+def _choices() -> dict[frozenset[str], tuple[str, ...]]:
+    """Each choice of splits, with an ordering that begins with it."""
+    return {frozenset(order[:n]): order for order in ORDERINGS for n in range(len(SPLITS) + 1)}
+
+
+def _first_of_id(lines: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
+    """For each choice of splits, how many values of ``column`` each finest group is the first to hold.
+
+    Such numbers can be added up over groups, which distinct counts cannot.  A
+    value's groups are few; sorted by an ordering, one is the first of a
+    beginning where that differs from the group before.
+    """
+    flags = {}
+    for n, (chosen, order) in enumerate(_choices().items()):
+        value = Window.partitionBy(column).orderBy("year", *order)
+        same = [F.lag(c).over(value).eqNullSafe(F.col(c)) for c in ["year", *order[: len(chosen)]]]  # a year is never NULL
+        flags[f"{column}_{n}"] = (F.col(column).isNotNull() & ~reduce(and_, same)).cast("int")
+    groups = lines.select("year", *SPLITS, column).distinct().withColumns(flags)
+    return groups.groupBy("year", *SPLITS).agg(*[F.sum(name).alias(name) for name in flags]), list(flags)
 
 
 def sales_scorecard(lines: DataFrame) -> DataFrame:
     """Orders, customers, revenue and profit for every choice of splits, against the year before.
 
-    Grouping by many subsets copies each row once per subset.  Amounts are
-    added up and ids made distinct at the finest level first, so that few and
-    narrow rows are copied.
+    Grouping by many subsets copies each row once per subset, so everything is
+    added up at the finest level first and only those sums are copied.
     """
-    finest = ["year", *SPLITS]
-    amounts = lines.groupBy(*finest).agg(F.sum("sales").alias("sales"), F.sum("profit").alias("earned"))
-    parts = _by_every_choice(
-        amounts, F.sum("sales").cast("decimal(25,2)").alias("revenue"), F.sum("earned").cast("decimal(25,2)").alias("profit")
-    )
+    finest, choices = ["year", *SPLITS], _choices()
+    parts = lines.groupBy(*finest).agg(F.sum("sales").alias("sales"), F.sum("profit").alias("earned"))
+    measures = [F.sum("sales").cast("decimal(25,2)").alias("revenue"), F.sum("earned").cast("decimal(25,2)").alias("profit")]
     for column, name in [("order_id", "orders"), ("customer_id", "customers")]:
-        counted = _by_every_choice(lines.select(*finest, column).distinct(), F.count_distinct(column).alias(name))
-        parts = parts.unionByName(counted, allowMissingColumns=True)
+        firsts, names = _first_of_id(lines, column)
+        parts = parts.unionByName(firsts, allowMissingColumns=True)
+        totals = [
+            F.when(reduce(and_, [F.grouping(s) == int(s not in chosen) for s in SPLITS]), F.sum(first))
+            for chosen, first in zip(choices, names)
+        ]
+        measures.append(F.coalesce(*totals).alias(name))
+    flags = [(F.grouping(column) == 1).alias(flag) for column, flag in SPLITS.items()]
+    subsets = [["year", *[s for s in SPLITS if s in chosen]] for chosen in choices]
+    rows = parts.groupingSets(subsets, "year", *SPLITS).agg(*flags, *measures)
+
     keys = [*SPLITS, *SPLITS.values()]
-    measures = ["orders", "customers", "revenue", "profit"]
-    rows = parts.groupBy("year", *keys).agg(*[F.max(m).alias(m) for m in measures])  # one part holds each measure
+    rows = rows.select("year", *keys, "orders", "customers", "revenue", "profit")
 
     by_year = Window.partitionBy(*keys).orderBy("year")
     earlier = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("revenue").over(by_year))
