@@ -1,6 +1,7 @@
 """Loads and builds that run again: other folders, new deliveries, open readers."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tillroll import jobs
 from tillroll.functions.expressions import exact_decimal_ratio
 from tillroll.operators.reports import customers, templates
+from tillroll.plans import mart
 from tillroll.sources.catalog import BRONZE, expire_versions, publish_table
 from tillroll.sources import keyed_tables
 from tillroll.streaming import file_load
@@ -84,6 +86,20 @@ def test_a_new_delivery_is_seen(spark, data_dir, tmp_path):
     assert jobs.mart_for(spark, str(tmp_path)).raw_lines.where("line_id = 'NEW-LINE'").count() == 1
 
 
+def test_another_version_of_a_table_causes_no_new_build(spark, data_dir, tmp_path):
+    folder = str(data_dir / "sf0.001")
+    built = jobs.mart_for(spark, folder)
+    refreshed = jobs.table_refresh(spark, folder).count()
+    jobs.dim_date(spark, folder)
+    assert mart.current_locations(spark) != built.locations
+    assert jobs.mart_for(spark, folder) is built
+    assert mart.current_locations(spark) == built.locations
+    assert spark.table("silver.clean_sales").count() == refreshed
+    gone = replace(built, locations=built.locations | {"gold.dim_date": str(tmp_path / "gone")})
+    assert not mart.put_back(spark, gone)
+    assert mart.current_locations(spark) == built.locations
+
+
 def test_readers_keep_the_version_they_opened(spark):
     old = publish_table(spark.range(3), BRONZE, "versions")
     new = publish_table(spark.range(5), BRONZE, "versions")
